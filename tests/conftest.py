@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 import tempfile
 from collections import Counter
@@ -68,10 +69,21 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
+class _Approx(float):
+    """A float that equals any float within a relative 1e-9 (sums may differ
+    in their last bits between engines)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __hash__(self):
+        return 0
+
+
 def norm(v):
     """A comparable form of a value from Spark or DuckDB."""
     if isinstance(v, float):
-        return round(v, 9)
+        return _Approx(v)
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v != 0 else decimal.Decimal(0)
     if isinstance(v, dt.datetime):
