@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import with_position
+
 
 def _distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates()
@@ -81,14 +83,7 @@ def word_lines(words: DataFrame) -> DataFrame:
     per line its 1-based number, extent, word count and text (words by x0,
     then x1, then text).  Exactly repeated words count once.
     """
-    w = Window.partitionBy("source", "page").orderBy("top", "bottom", "x0", "x1", "text")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        words.dropDuplicates()
-        .withColumn("_reach", F.max("bottom").over(prior))
-        .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("top") > F.col("_reach")), 1).otherwise(0))
-        .withColumn("line_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    )
+    starts = _words_with_lines(words)
     return starts.groupBy("source", "page", "line_no").agg(
         F.min("top").alias("top"),
         F.max("bottom").alias("bottom"),
@@ -97,3 +92,131 @@ def word_lines(words: DataFrame) -> DataFrame:
             F.transform(F.sort_array(F.collect_list(F.struct("x0", "x1", "text"))), lambda s: s["text"]), " "
         ).alias("text"),
     )
+
+
+# Words closer than this (points) on a header line belong to one header cell.
+HEADER_WORD_GAP = 8.0
+# A word whose left edge lies up to this far left of a column's anchor still
+# belongs to that column (small horizontal jitter).
+ANCHOR_TOLERANCE = 4.0
+
+
+def _words_with_lines(words: DataFrame) -> DataFrame:
+    """Distinct words with the line number they belong to on their page."""
+    w = Window.partitionBy("source", "page").orderBy("top", "bottom", "x0", "x1", "text")
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        words.dropDuplicates()
+        .withColumn("_reach", F.max("bottom").over(prior))
+        .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("top") > F.col("_reach")), 1).otherwise(0))
+        .withColumn("line_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        .drop("_reach", "_new")
+    )
+
+
+def table_blocks(lines: DataFrame) -> DataFrame:
+    """Split the lines of each page into blocks at vertical gaps.
+
+    A gap larger than the height of the lines on either side starts a new
+    block (row spacing inside a table is tighter than a text line).  Blocks
+    of two or more lines are tables; ``table_idx`` numbers them from 1 on
+    each page and ``row_idx`` numbers their lines from 0.
+    """
+    w = Window.partitionBy("source", "page").orderBy("line_no")
+    gap = F.col("top") - F.lag("bottom").over(w)
+    height = F.greatest(F.col("bottom") - F.col("top"), F.lag(F.col("bottom") - F.col("top")).over(w))
+    blocks = lines.withColumn("_brk", F.when(gap.isNull() | (gap > height), 1).otherwise(0)).withColumn(
+        "block", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    sizes = blocks.groupBy("source", "page", "block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first")
+    )
+    tables = sizes.where(F.col("_n") >= 2).withColumn(
+        "table_idx", F.dense_rank().over(Window.partitionBy("source", "page").orderBy("block")).cast("int")
+    )
+    return blocks.join(tables, ["source", "page", "block"]).select(
+        "source", "page", "line_no", "block", "table_idx",
+        (F.col("line_no") - F.col("_first")).cast("bigint").alias("row_idx"),
+        (F.col("line_no") == F.col("_first")).alias("is_header"),
+    )
+
+
+def extract_tables(pages: DataFrame, words: DataFrame) -> DataFrame:
+    """Reconstruct the tables of every readable page from positioned words.
+
+    Lines come from vertical overlap, tables from vertical gaps, and columns
+    from the table's first (header) line: its words, merged into cells when
+    close together, give each column's left edge.  Every word goes to the
+    column with the largest left edge not right of it, so a long description
+    that runs under the next column does not open a column of its own.
+    Returns ``source, page, table_idx, row_idx, cells`` with the header as
+    row 0.  Pages whose extraction failed give no rows.
+    """
+    readable = pages.where(F.col("error").isNull() & F.col("page").isNotNull()).select("source", "page").distinct()
+    placed = _words_with_lines(words.join(readable, ["source", "page"], "left_semi"))
+    lines = placed.groupBy("source", "page", "line_no").agg(F.min("top").alias("top"), F.max("bottom").alias("bottom"))
+    blocks = table_blocks(lines)
+    tw = placed.join(blocks, ["source", "page", "line_no"])
+    # Header cells: header words merged across small gaps; their left edges are the column anchors.
+    hw = Window.partitionBy("source", "page", "table_idx").orderBy("x0", "x1", "text")
+    header = (
+        tw.where("is_header")
+        .withColumn("_gap", F.col("x0") - F.lag("x1").over(hw))
+        .withColumn("_cell", F.sum(F.when(F.col("_gap").isNull() | (F.col("_gap") > HEADER_WORD_GAP), 1).otherwise(0)).over(
+            hw.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("source", "page", "table_idx", "_cell")
+        .agg(F.min("x0").alias("anchor"))
+        .groupBy("source", "page", "table_idx")
+        .agg(F.sort_array(F.collect_list("anchor")).alias("anchors"))
+    )
+    cols = tw.join(header, ["source", "page", "table_idx"]).withColumn(
+        "col",
+        F.greatest(F.size(F.filter("anchors", lambda a: a <= F.col("x0") + ANCHOR_TOLERANCE)), F.lit(1)),
+    )
+    cells = cols.groupBy("source", "page", "table_idx", "row_idx", "col").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("x0", "x1", "text"))), lambda s: s["text"]), " ").alias("text"),
+        F.first("anchors").alias("anchors"),
+    )
+    return cells.groupBy("source", "page", "table_idx", "row_idx").agg(
+        F.map_from_entries(F.collect_list(F.struct("col", "text"))).alias("_m"),
+        F.first("anchors").alias("anchors"),
+    ).select(
+        "source", "page", "table_idx", "row_idx",
+        F.transform(F.sequence(F.lit(1), F.size("anchors")), lambda i: F.coalesce(F.col("_m")[i], F.lit(""))).alias("cells"),
+    )
+
+
+def stack_tables(tables: DataFrame) -> DataFrame:
+    """Stack each document's tables into one sheet.
+
+    Tables follow in page order, rows in order; every row is padded with nulls
+    to the document's widest table, and a blank row follows every table,
+    the last included.  Returns ``source, row_idx, cells`` like raw sheet
+    rows, numbered from 0 per document without a single-task window.
+    """
+    width = tables.groupBy("source").agg(F.max(F.size("cells")).alias("_w"))
+    ends = tables.groupBy("source", "page", "table_idx").agg((F.max("row_idx") + 1).alias("row_idx")).select(
+        "source", "page", "table_idx", "row_idx", F.lit(None).cast("array<string>").alias("cells")
+    )
+    rows = tables.unionByName(ends).join(width, "source").select(
+        "source", "page", "table_idx", "row_idx",
+        F.when(F.col("cells").isNull(), F.array_repeat(F.lit(None).cast("string"), F.col("_w")))
+        .otherwise(F.concat(F.col("cells"), F.array_repeat(F.lit(None).cast("string"), F.col("_w") - F.size("cells"))))
+        .alias("cells"),
+    )
+    ranked = with_position(rows, ["source", "page", "table_idx", "row_idx"], name="_g")
+    first = ranked.groupBy("source").agg(F.min("_g").alias("_g0"))
+    return ranked.join(first, "source").select(
+        "source", (F.col("_g") - F.col("_g0")).cast("bigint").alias("row_idx"), "cells"
+    )
+
+
+def extraction_summary(pages: DataFrame, tables: DataFrame) -> DataFrame:
+    """Per document: pages processed, progress percent and tables found."""
+    found = tables.select("source", "page", "table_idx").distinct().groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_tables")
+    )
+    return page_report(pages).join(found, "source", "left").select(
+        "source", "n_pages", "pages_done", "percent",
+        F.coalesce(F.col("n_tables"), F.lit(0)).cast("bigint").alias("n_tables"),
+    )

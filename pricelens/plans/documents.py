@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions import text as T
+from ..operators import offers as O
 from ..operators import pdf as P
+from ..operators import worksheet as W
+from ..operators.ranking import with_position
+from ..session import new_output_dir
 from ..sources.tables import read_table
+from ..sources.workbooks import read_workbooks, write_workbooks
 
 _PAGES = "(SELECT DISTINCT * FROM pdf_pages)"
 _STATUS = f"""(SELECT source, page, CASE WHEN bool_or(error IS NULL) THEN 'ok' ELSE 'failed' END AS status
@@ -73,3 +80,141 @@ def pdf_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pdf_word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text lines of every page, grouped from positioned words."""
     return P.word_lines(read_table(spark, tables_dir, "page_words"))
+
+
+WORKBOOK_ROUNDTRIP_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (source, row_idx) source, row_idx,
+         list_transform(cells, lambda c: CASE WHEN c = '' THEN NULL ELSE c END) AS c
+  FROM sheet_rows),
+t AS (
+  SELECT source, row_idx, c,
+         list_position(list_reverse(list_transform(c, lambda x: x IS NOT NULL)), true) AS p
+  FROM r),
+n AS (SELECT source, row_idx, CASE WHEN p IS NULL OR p = 0 THEN []::VARCHAR[] ELSE c[1:len(c) - p + 1] END AS cells FROM t)
+SELECT n.source, n.row_idx, n.cells FROM n
+JOIN (SELECT source, max(row_idx) FILTER (WHERE len(cells) > 0) AS last_row FROM n GROUP BY source) l USING (source)
+WHERE n.row_idx <= l.last_row
+"""
+
+
+# Column names chosen for PDF price lists: item code, price, description.
+PDF_COLUMNS = ("Codice", "Prezzo", "Descrizione")
+
+
+def _tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.extract_tables(_pages(spark, tables_dir), read_table(spark, tables_dir, "page_words"))
+
+
+def extract_pdf_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables of every readable page, as rows of cells (header row first)."""
+    return _tables(spark, tables_dir)
+
+
+def stack_pdf_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's tables stacked into one sheet, in page order."""
+    return P.stack_tables(_tables(spark, tables_dir))
+
+
+def pdf_extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: pages processed, progress percent and tables found."""
+    return P.extraction_summary(_pages(spark, tables_dir), _tables(spark, tables_dir))
+
+
+def pdf_tables_to_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole PDF job: extract the tables of readable pages, stack them and
+    write one workbook per document (sheet 'Tables', no header or index).
+
+    Documents without tables get no workbook.  Returns ``source, path,
+    n_rows`` per written workbook.
+    """
+
+    folder = (out_dir or new_output_dir(spark, "pdf_tables_to_workbooks")).rstrip("/") + "/workbooks"
+    written = write_workbooks(stack_pdf_tables(spark, tables_dir), folder, sheet_name="Tables")
+    return written
+
+
+def pdf_offer_rows(tables: DataFrame, columns=PDF_COLUMNS, first_source_ord: int = 0) -> DataFrame:
+    """Mapped rows of extracted tables, ready for the offer rules.
+
+    Each table's header row names its columns; the item, price and
+    description cells are picked by exact name, tables lacking a name are
+    skipped.  Prices are written with a decimal comma, so thousands dots are
+    removed and the comma becomes '.' before the usual price rule.
+    Documents get ``source_ord`` values from ``first_source_ord`` on, in path
+    order; ``row_idx`` is the row's position in the stacked sheet.
+    """
+
+    item_col, price_col, description_col = columns
+    headers = tables.where(F.col("row_idx") == 0).select(
+        "source", "page", "table_idx",
+        *[F.array_position("cells", name).cast("int").alias(f"_p{i}") for i, name in enumerate(columns)],
+    ).where((F.col("_p0") > 0) & (F.col("_p1") > 0) & (F.col("_p2") > 0))
+    docs = with_position(tables.select("source").distinct(), ["source"], name="_rank").select(
+        "source", (F.col("_rank") - 1 + F.lit(first_source_ord)).cast("bigint").alias("source_ord")
+    )
+    rows = (
+        with_position(tables, ["source", "page", "table_idx", "row_idx"], name="_g")
+        .join(headers, ["source", "page", "table_idx"])
+        .where(F.col("row_idx") > 0)
+        .join(docs, "source")
+    )
+    price_text = F.get("cells", F.col("_p1") - 1)
+    dotted = F.translate(F.regexp_replace(price_text, r"\.", ""), ",", ".")
+    return rows.select(
+        "source", "source_ord", F.col("_g").alias("row_idx"),
+        T.na_to_null(F.get("cells", F.col("_p0") - 1)).alias("item_cell"),
+        T.na_to_null(dotted).alias("price_cell"),
+        T.na_to_null(F.get("cells", F.col("_p2") - 1)).alias("description_cell"),
+    )
+
+
+def compare_pdf_price_lists(spark: SparkSession, tables_dir: str, with_workbooks: bool = True) -> DataFrame:
+    """The comparison over PDF price lists, alongside registered workbooks.
+
+    Tables extracted from readable PDF pages become offers under the same
+    rules as workbook rows; PDF documents rank after every registered
+    workbook in the tie rule.  Returns the sorted worksheet.
+    """
+
+    registry = read_table(spark, tables_dir, "list_registry")
+    top = registry.agg(F.max("source_ord")).first()[0] if with_workbooks else None
+    pdf_rows = pdf_offer_rows(_tables(spark, tables_dir), first_source_ord=(int(top) + 1) if top is not None else 0)
+    offers = O.offers_from_mapped(pdf_rows)
+    if with_workbooks:
+        sheet_rows = read_table(spark, tables_dir, "sheet_rows")
+        offers = offers.unionByName(O.offers_from_mapped(O.mapped_columns(registry, sheet_rows, dedupe=False)))
+    return W.sorted_worksheet(O.best_offers(offers.where(F.col("price").isNotNull())))
+
+
+def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every list's raw rows as one workbook per source and read them back.
+
+    Both sides are normalised the same way (empty text as null, trailing
+    nulls cut, rows after the last filled row dropped); the returned rows are
+    those read back from the files, keyed by the source they were written for.
+    """
+
+    out = (out_dir or new_output_dir(spark, "workbook_roundtrip")).rstrip("/")
+    folder = f"{out}/workbooks"
+    sheet_rows = read_table(spark, tables_dir, "sheet_rows").dropDuplicates(["source", "row_idx"])
+    # Writing the index table runs the workbook writers once.
+    write_workbooks(sheet_rows, folder).write.mode("overwrite").parquet(f"{out}/written")
+    index = spark.read.parquet(f"{out}/written").select(
+        "source", F.regexp_replace("path", "^(?!file:)", "file:").alias("path")
+    )
+    rows, _errors = read_workbooks(spark, folder)
+    return normalize_sheet_rows(rows.join(index, "path").select("source", "row_idx", "cells"))
+
+
+def normalize_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Empty text as null, trailing nulls cut, rows after the last filled row dropped."""
+
+    cleaned = F.transform(F.coalesce(F.col("cells"), F.array()), lambda c: F.when(c != "", c))
+    filled = F.transform(F.reverse(F.col("_c")), lambda c: c.isNotNull())
+    last = F.array_position(filled, True)
+    trimmed = rows.withColumn("_c", cleaned).withColumn(
+        "cells", F.when(last == 0, F.array().cast("array<string>")).otherwise(F.slice("_c", 1, F.size("_c") - last + 1))
+    )
+    last_row = trimmed.groupBy("source").agg(F.max(F.when(F.size("cells") > 0, F.col("row_idx"))).alias("_last"))
+    return trimmed.join(last_row, "source").where(F.col("row_idx") <= F.col("_last")).select("source", "row_idx", "cells")
