@@ -2,9 +2,9 @@
 prices, typed amounts, export formatting and file names.
 
 Everything here is a built-in Spark expression, so it runs inside whole-stage
-code generation with no Python on the executors.  The regular expressions are
-written in the subset shared by Java and RE2, so the same patterns can be used
-in Spark SQL and in DuckDB.
+code generation with no Python on the executors.  Regular expressions are
+kept to short cells (codes, prices, quantities) and written in the subset
+shared by Java and RE2, so the same patterns serve the reference SQL.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 # Characters with the Unicode White_Space property (tab, line breaks, space,
 # next line, no-break space, ogham space, en quad .. hair space, line and
 # paragraph separators, narrow no-break space, medium math space, ideographic
-# space).
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{000B}\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# space), as one string for a character-set trim.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Cell texts that a spreadsheet reader treats as a missing value (the default
@@ -44,9 +44,12 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove leading and trailing Unicode white space (tabs and no-break spaces too)."""
-    ws = WHITE_SPACE_CLASS
-    return F.regexp_replace(_col(c), rf"\A{ws}+|{ws}+\z", "")
+    """Remove leading and trailing Unicode white space (tabs and no-break spaces too).
+
+    A character-set trim, not a regular expression: it runs once per cell in
+    generated code and stays linear on long descriptions.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def na_to_null(c) -> Column:

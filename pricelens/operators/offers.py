@@ -57,7 +57,7 @@ def source_stats(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def source_layouts(registry: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def source_layouts(registry: DataFrame, sheet_rows: DataFrame, small: bool | None = None) -> DataFrame:
     """One row per registry row with its header and mapped column positions.
 
     Columns: ``source, source_ord, header_idx, item_col, price_col,
@@ -71,7 +71,9 @@ def source_layouts(registry: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         "source", "source_ord", "header_idx", "item_col", "price_col", "description_col"
     )
     keys = reg.select("source", F.col("header_idx").cast("bigint").alias("row_idx"))
-    if registry_is_small(registry):
+    if small is None:
+        small = registry_is_small(registry)
+    if small:
         keys = F.broadcast(keys)
     headers = (
         sheet_rows.join(keys, ["source", "row_idx"], "left_semi")
@@ -127,13 +129,14 @@ def mapped_columns(
     delivered twice counts once; callers that only take minima can skip that
     shuffle, since copies are identical.
     """
+    small = registry_is_small(registry)
     if layouts is None:
-        layouts = source_layouts(registry, sheet_rows)
+        layouts = source_layouts(registry, sheet_rows, small)
     usable = layouts.where("mapped").select(
         "source", "source_ord", "header_idx", "item_pos", "price_pos", "description_pos", "last_row"
     )
     # One layout row per registry row: the registry's size bounds the broadcast.
-    if registry_is_small(registry):
+    if small:
         usable = F.broadcast(usable)
 
     def cell(pos: str) -> F.Column:

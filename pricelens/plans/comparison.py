@@ -48,11 +48,31 @@ SELECT price_cell, {R.offer_price('price_cell')} AS price, {R.offer_price('price
        count(*) AS n_rows
 FROM mapped GROUP BY price_cell""")
 
+# Rows shown per workbook before a header is chosen.
+PREVIEW_ROWS = 20
+
+SHEET_PREVIEW_SQL = f"""
+SELECT DISTINCT ON (source, row_idx) source, row_idx, list_transform(cells, lambda c: coalesce(c, '')) AS cells
+FROM sheet_rows WHERE row_idx < {PREVIEW_ROWS}
+"""
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "list_registry"), read_table(spark, tables_dir, "sheet_rows")
 
 
+def sheet_preview(spark: SparkSession, tables_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` physical rows of every workbook, missing cells as ''.
+
+    The filter on ``row_idx`` reaches the Parquet scan, so only the first
+    rows of each file are decoded past the row-group statistics.
+    """
+    rows = read_table(spark, tables_dir, "sheet_rows").where(F.col("row_idx") < n)
+    return rows.dropDuplicates(["source", "row_idx"]).select(
+        "source", "row_idx", F.transform("cells", lambda c: F.coalesce(c, F.lit(""))).alias("cells")
+    )
+
+
 def mapping_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header row and column positions of every registered list."""
     return O.mapping_check(*_inputs(spark, tables_dir))

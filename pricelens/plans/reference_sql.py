@@ -9,7 +9,7 @@ expressions; each query's statement is a constant beside its Spark code.
 
 from __future__ import annotations
 
-# Unicode White_Space, as in pricelens.functions.text.
+# Unicode White_Space (the characters of pricelens.functions.text.WHITE_SPACE_CHARS).
 WS = r"[\t\n\x{000B}\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 PLAIN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 AMOUNT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"

@@ -9,6 +9,7 @@ from pricelens.plans import comparison as C
 from .conftest import assert_same_rows
 
 CASES = [
+    (C.sheet_preview, C.SHEET_PREVIEW_SQL),
     (C.mapping_check, C.MAPPING_CHECK_SQL),
     (C.mapped_columns, C.MAPPED_COLUMNS_SQL),
     (C.normalized_offers, C.NORMALIZED_OFFERS_SQL),
@@ -25,7 +26,7 @@ def test_matches_reference_sql(spark, tables, query, sql):
     assert_same_rows(query(spark, tables), tables, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[4:6], ids=[q.__name__ for q, _ in CASES[4:6]])
+@pytest.mark.parametrize("query,sql", CASES[5:7], ids=[q.__name__ for q, _ in CASES[5:7]])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(query(spark, odd), odd, sql)
