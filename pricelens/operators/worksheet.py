@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..session import materialize
 from .ranking import with_position
 
 WORKSHEET_FIELDS = ("item", "description", "price", "quantity", "source_file")
@@ -181,17 +182,30 @@ def edit_history(edits: DataFrame) -> DataFrame:
     """Per (row_key, field): edit count, final value and late arrivals.
 
     An edit arrived out of order when an edit with a lower seq carries a later
-    timestamp.  The running maximum is a window per (row_key, field), so a
-    task holds one cell's history at a time.
+    timestamp, i.e. when its timestamp is below the running maximum of the
+    cell's earlier edits.  That running maximum is computed without putting a
+    cell's whole history in one task: edits are range-partitioned on
+    (row_key, field, seq), each partition keeps a running maximum per cell,
+    and the maxima of earlier partitions of the same cell are carried in (one
+    row per partition and cell).  A cell edited very often therefore spreads
+    over many tasks.
     """
-    from pyspark.sql import Window
-
+    keys = ["row_key", "field"]
+    spark = edits.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = edits.dropDuplicates(["seq"])
-    w = Window.partitionBy("row_key", "field").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = distinct.withColumn(
-        "late", F.coalesce(F.col("edited_at") < F.max("edited_at").over(w), F.lit(False))
+    ordered = materialize(
+        distinct.repartitionByRange(n, *keys, "seq").sortWithinPartitions(*keys, "seq")
+    ).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part", *keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_before", F.max("edited_at").over(inside))
+    part_max = ordered.groupBy("_part", *keys).agg(F.max("edited_at").alias("_pmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = part_max.withColumn("_carry", F.max("_pmax").over(earlier)).drop("_pmax")
+    flagged = local.join(carry, ["_part", *keys]).withColumn(
+        "late", F.coalesce(F.col("edited_at") < F.greatest("_before", "_carry"), F.lit(False))
     )
-    return flagged.groupBy("row_key", "field").agg(
+    return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_edits"),
         F.max("seq").alias("last_seq"),
         F.max_by("value", "seq").alias("last_value"),
