@@ -64,6 +64,12 @@ def is_blank(c) -> Column:
     return c.isNull() | (strip(c) == "")
 
 
+def integer_part(stripped: Column) -> Column:
+    """Integer part of a stripped plain decimal, as text without '+' or
+    leading zeros; '-' kept unless the part is 0."""
+    return _integer_part(stripped)
+
+
 def _integer_part(stripped: Column) -> Column:
     digits = F.regexp_extract(stripped, r"^[+-]?0*([0-9]*)", 1)
     return (

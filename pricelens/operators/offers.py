@@ -156,13 +156,32 @@ def mapped_columns(
 
 
 def offers_from_mapped(mapped: DataFrame) -> DataFrame:
-    """Offer rows (all mapped rows, rejected prices included as null price)."""
-    return mapped.select(
+    """Offer rows (all mapped rows, rejected prices included as null price).
+
+    The rules are those of :func:`~pricelens.functions.text.item_key`,
+    :func:`~pricelens.functions.text.item_display` and
+    :func:`~pricelens.functions.text.offer_price`, evaluated in two steps so
+    that each cell is trimmed and tested against the number pattern once
+    (expressions inside conditional branches are not shared otherwise).
+    """
+    base = ["source", "source_ord", "row_idx", "item_cell", "price_cell", "description_cell"]
+    trimmed = mapped.select(
+        *base, T.strip("item_cell").alias("_si"), T.strip("price_cell").alias("_sp")
+    ).select(
+        *base, "_si", "_sp",
+        F.when(F.col("_si").rlike(T.PLAIN_DECIMAL), T.integer_part(F.col("_si"))).alias("_ip"),
+        F.col("_sp").rlike(T.PLAIN_DECIMAL).alias("_np"),
+    )
+    missing = F.col("item_cell").isNull()
+    return trimmed.select(
         "source", "source_ord", "row_idx",
-        T.item_key("item_cell").alias("item_key"),
-        T.item_display("item_cell").alias("item"),
+        F.when(missing, F.lit("")).when(F.col("_ip").isNotNull(), F.col("_ip")).otherwise(F.lower("_si")).alias("item_key"),
+        F.when(missing, F.lit("")).when(F.col("_ip").isNotNull(), F.col("_ip")).otherwise(F.col("item_cell")).alias("item"),
         F.col("description_cell").alias("description"),
-        T.offer_price("price_cell").alias("price"),
+        F.when(F.col("price_cell").isNull() | (F.col("_sp") == ""), F.lit(0).cast(T.PRICE_TYPE))
+        .when(F.col("_np"), F.col("_sp").try_cast(T.PRICE_TYPE))
+        .otherwise(F.lit(None).cast(T.PRICE_TYPE))
+        .alias("price"),
         "item_cell", "price_cell",
     )
 
