@@ -47,9 +47,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry the per-row work (cell arrays, words, whole files).
+WIDE_TABLES = ("sheet_rows", "page_words", "saved_worksheets")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one input table from ``tables_dir`` with its declared schema.
+
+    A wide table stored in fewer splits than the session has cores (a small
+    file with one or two row groups) is spread round-robin over all cores, so
+    the per-row work runs in parallel.  Large inputs already arrive in many
+    splits and are read as they are, without the extra shuffle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if name in WIDE_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
