@@ -40,20 +40,25 @@ def supplier_win_counts(offers: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
-def item_price_spread(offers: DataFrame, best: DataFrame) -> DataFrame:
+def item_price_spread(offers: DataFrame) -> DataFrame:
     """Per item: offer and source counts, price range and mean, and the cheapest
-    price from any source other than the winner's (the best alternative)."""
+    price from any source other than the winner's (the best alternative).
+
+    Everything comes from the per-(source, key) rows: the winning source is
+    the one with the lowest price, then the lowest ``source_ord`` (the row
+    tie-break never crosses sources), so the full winners are not needed.
+    """
     psk = per_source_key(offers)
-    winners = best.select("item_key", F.col("source").alias("win_source"))
     spread = psk.groupBy("item_key").agg(
         F.sum("n").alias("n_offers"),
         F.count(F.lit(1)).alias("n_sources"),
         F.min("price").alias("min_price"),
         F.max("max_price").alias("max_price"),
         (F.sum("price_sum").cast("double") / F.sum("n").cast("double")).alias("avg_price"),
+        F.min(F.struct("price", "source_ord", "source")).getField("source").alias("win_source"),
     )
     alternative = (
-        psk.join(winners, "item_key")
+        psk.join(spread.select("item_key", "win_source"), "item_key")
         .where(F.col("source") != F.col("win_source"))
         .groupBy("item_key")
         .agg(F.min("price").alias("next_price"))

@@ -121,7 +121,7 @@ def supplier_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: suppliers, price range and the best alternative supplier's price."""
-    return A.item_price_spread(*_offers_and_best(spark, tables_dir))
+    return A.item_price_spread(C.normalized_offers(spark, tables_dir))
 
 
 def items_listed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
