@@ -155,7 +155,20 @@ def mapped_columns(
     return rows.dropDuplicates(["source", "row_idx"]) if dedupe else rows
 
 
-def offers_from_mapped(mapped: DataFrame) -> DataFrame:
+def union_offers(*offer_frames: DataFrame) -> DataFrame:
+    """All offers of several lists in one relation; duplicates stay.
+
+    Each frame has the offer columns; ``source_ord`` must already place the
+    lists in registration order.
+    """
+    frames = [f.select(*OFFER_COLUMNS) for f in offer_frames]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def offers_from_mapped(mapped: DataFrame, blank_price: str = "zero") -> DataFrame:
     """Offer rows (all mapped rows, rejected prices included as null price).
 
     The rules are those of :func:`~pricelens.functions.text.item_key`,
@@ -163,7 +176,13 @@ def offers_from_mapped(mapped: DataFrame) -> DataFrame:
     :func:`~pricelens.functions.text.offer_price`, evaluated in two steps so
     that each cell is trimmed and tested against the number pattern once
     (expressions inside conditional branches are not shared otherwise).
+
+    ``blank_price`` decides what a missing or blank price means: ``"zero"``
+    (the default) makes it an offer at 0 that beats every positive price;
+    ``"skip"`` drops the row, neither offer nor reject.
     """
+    if blank_price not in ("zero", "skip"):
+        raise ValueError("blank_price is 'zero' or 'skip'")
     base = ["source", "source_ord", "row_idx", "item_cell", "price_cell", "description_cell"]
     trimmed = mapped.select(
         *base, T.strip("item_cell").alias("_si"), T.strip("price_cell").alias("_sp")
@@ -172,6 +191,8 @@ def offers_from_mapped(mapped: DataFrame) -> DataFrame:
         F.when(F.col("_si").rlike(T.PLAIN_DECIMAL), T.integer_part(F.col("_si"))).alias("_ip"),
         F.col("_sp").rlike(T.PLAIN_DECIMAL).alias("_np"),
     )
+    if blank_price == "skip":
+        trimmed = trimmed.where(F.col("price_cell").isNotNull() & (F.col("_sp") != ""))
     missing = F.col("item_cell").isNull()
     return trimmed.select(
         "source", "source_ord", "row_idx",
@@ -186,10 +207,12 @@ def offers_from_mapped(mapped: DataFrame) -> DataFrame:
     )
 
 
-def normalized_offers(registry: DataFrame, sheet_rows: DataFrame, dedupe: bool = True) -> DataFrame:
+def normalized_offers(
+    registry: DataFrame, sheet_rows: DataFrame, dedupe: bool = True, blank_price: str = "zero"
+) -> DataFrame:
     """All accepted offers of all usable lists in one relation."""
     mapped = mapped_columns(registry, sheet_rows, dedupe=dedupe)
-    return offers_from_mapped(mapped).where(F.col("price").isNotNull()).select(*OFFER_COLUMNS)
+    return offers_from_mapped(mapped, blank_price).where(F.col("price").isNotNull()).select(*OFFER_COLUMNS)
 
 
 # Reasons given for rejected lists and rows.

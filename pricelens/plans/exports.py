@@ -206,14 +206,7 @@ def snapshot_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     for name, dialect in (("default", D.DEFAULT), ("shipped", D.SHIPPED)):
         path = f"{out}/{name}"
         save_snapshot_to(edited, path, dialect)
-        files = spark.read.text(path, wholetext=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.lit(dialect.sep).alias("sep"),
-            F.lit(dialect.decimal).alias("decimal_mark"),
-            F.lit(dialect.thousands).alias("thousands_mark"),
-            F.col("value").alias("content"),
-        )
-        rows, _ = D.load_saved_sheets(files)
+        rows, _ = D.read_snapshot_files(spark, path, dialect)
         loaded.append(rows.withColumn("dialect", F.lit(name)))
     both = loaded[0].unionByName(loaded[1])
     ranked = with_position(both, ["dialect", "path", "row_no"], name="_g")

@@ -103,3 +103,11 @@ def test_corrupt_workbook_is_reported(spark, tmp_path):
     rows, errors = WB.read_workbooks(spark, str(tmp_path))
     assert [r.cells for r in rows.collect()] == [["x"]]
     assert [r.path.endswith("bad.xlsx") for r in errors.collect()] == [True]
+
+
+def test_upper_case_and_legacy_workbooks(spark, tmp_path):
+    (tmp_path / "LIST.XLSX").write_bytes(WB.encode_workbook([(0, ["a"])]))
+    (tmp_path / "old.xls").write_bytes(b"made-up legacy workbook bytes")
+    rows, errors = WB.read_workbooks(spark, str(tmp_path))
+    assert [r.cells for r in rows.collect()] == [["a"]]
+    assert [r.path.endswith("old.xls") for r in errors.collect()] == [True]

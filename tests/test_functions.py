@@ -110,3 +110,15 @@ def test_price_text(spark):
     df = spark.createDataFrame([(decimal.Decimal(v),) for v in values], "p decimal(18,6)")
     got = [r[0] for r in df.select(T.plain_price_text("p")).collect()]
     assert got == ["1234.5", "12.0", "0.35", "2.333333", "-1.5", "0.0"]
+
+
+def test_blank_prices_can_be_skipped(spark):
+    from pricelens.operators import offers as O
+
+    # Made-up mapped rows: blank, missing, zero and priced cells.
+    mapped = spark.createDataFrame(
+        [("s", 0, 1, "A", " ", "d"), ("s", 0, 2, "B", None, "d"), ("s", 0, 3, "C", "0", "d"), ("s", 0, 4, "D", "2.5", "d")],
+        "source string, source_ord long, row_idx long, item_cell string, price_cell string, description_cell string",
+    )
+    assert sorted(r.item for r in O.offers_from_mapped(mapped).collect()) == ["A", "B", "C", "D"]
+    assert sorted(r.item for r in O.offers_from_mapped(mapped, "skip").collect()) == ["C", "D"]
