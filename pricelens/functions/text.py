@@ -239,9 +239,10 @@ def export_name(source_file) -> Column:
 
 def total_label(source_file, total) -> Column:
     """The totals label: ``Totale per <file>: 1,234.50`` with two decimals and
-    ',' grouping in every dialect."""
+    ',' grouping in every dialect.  A total halfway between cents rounds away
+    from zero (the exact decimal is rounded first, then formatted)."""
     return F.concat(
-        F.lit("Totale per "), _col(source_file), F.lit(": "), F.format_number(_col(total), 2)
+        F.lit("Totale per "), _col(source_file), F.lit(": "), F.format_number(F.round(_col(total), 2), 2)
     )
 
 

@@ -32,7 +32,7 @@ GROUP BY value
 """
 
 SUPPLIER_TOTALS_SQL = R.with_ctes(R.EDITED_CTES, f"""
-SELECT source_file, total, 'Totale per ' || source_file || ': ' || format('{{:,.2f}}', total) AS label,
+SELECT source_file, total, 'Totale per ' || source_file || ': ' || format('{{:,.2f}}', round(total, 2)) AS label,
        first_position
 FROM (
   SELECT source_file, CAST(sum(price * CAST(amount AS DECIMAL(38,6))) AS DECIMAL(38,12)) AS total,
