@@ -264,3 +264,53 @@ def tied_best_offers(offers: DataFrame, best: DataFrame) -> DataFrame:
         .where(F.col("n_tied") >= 2)
         .select("item_key", "n_tied", "n_tied_sources", F.col("s.source").alias("sources"), "winner")
     )
+
+
+def supplier_spend_share(edited: DataFrame) -> DataFrame:
+    """Per supplier file: its total, its share of the order's value and of its
+    order lines (rows with a typed amount above zero).
+
+    The two grand totals are single numbers computed first; per-file rows
+    then need no further shuffle.
+    """
+    from .worksheet import supplier_totals
+
+    totals = supplier_totals(edited).select("source_file", "total")
+    lines = order_lines(edited).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
+    grand = totals.agg(F.sum("total")).first()[0]
+    n_all = lines.agg(F.sum("n_lines")).first()[0] or 0
+    joined = totals.join(lines, "source_file", "full").select(
+        "source_file",
+        F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,12)")).alias("total"),
+        F.coalesce(F.col("n_lines"), F.lit(0).cast("bigint")).alias("n_lines"),
+    )
+    share = (
+        F.col("total").cast("double") / F.lit(float(grand))
+        if grand not in (None, 0)
+        else F.lit(None).cast("double")
+    )
+    line_share = (
+        F.col("n_lines").cast("double") / F.lit(float(n_all)) if n_all else F.lit(None).cast("double")
+    )
+    return joined.select("source_file", "total", share.alias("share"), "n_lines", line_share.alias("line_share"))
+
+
+# Offers within this fraction above the worksheet price count as close alternatives.
+CLOSE_PRICE_MARGIN = "1.05"
+
+
+def order_coverage(offers: DataFrame, edited: DataFrame, margin: str = CLOSE_PRICE_MARGIN) -> DataFrame:
+    """Per order line: how many sources offer the item, and how many of them
+    offer it within ``margin`` of the worksheet price (a price of zero or
+    below, or none, has no close alternatives counted)."""
+    lines = order_lines(edited).select("position", "item_key", "amount", "price")
+    psk = per_source_key(offers).select("item_key", "source", F.col("price").alias("offer_price"))
+    limit = F.col("price") * F.lit(margin).cast("decimal(4,2)")
+    return (
+        lines.join(psk, "item_key", "left")
+        .groupBy("position", "item_key", "amount", "price")
+        .agg(
+            F.count("source").alias("n_sources"),
+            F.count(F.when((F.col("price") > 0) & (F.col("offer_price") <= limit), 1)).alias("n_close"),
+        )
+    )

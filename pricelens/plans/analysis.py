@@ -107,6 +107,29 @@ SELECT o.item_key, count(*) AS n_tied, count(DISTINCT o.source) AS n_tied_source
 FROM offers o JOIN best b ON b.item_key = o.item_key AND o.price = b.price
 GROUP BY o.item_key HAVING count(*) >= 2""")
 
+SUPPLIER_SPEND_SHARE_SQL = R.with_ctes(R.EDITED_CTES, f"""
+, t AS (
+  SELECT source_file, CAST(sum(price * CAST(amount AS DECIMAL(38,6))) AS DECIMAL(38,12)) AS total
+  FROM (SELECT *, {R.quantity_amount('quantity')} AS amount FROM edited)
+  WHERE price IS NOT NULL AND amount IS NOT NULL GROUP BY source_file),
+l AS (SELECT source_file, count(*) AS n_lines FROM {_ORDER_LINES} WHERE amount > 0 GROUP BY source_file),
+j AS (SELECT coalesce(t.source_file, l.source_file) AS source_file,
+             coalesce(t.total, 0)::DECIMAL(38,12) AS total, coalesce(l.n_lines, 0) AS n_lines
+      FROM t FULL JOIN l ON t.source_file = l.source_file)
+SELECT source_file, total,
+       CASE WHEN (SELECT sum(total) FROM t) <> 0 THEN total::DOUBLE / (SELECT sum(total) FROM t)::DOUBLE END AS share,
+       n_lines,
+       CASE WHEN (SELECT sum(n_lines) FROM l) > 0 THEN n_lines::DOUBLE / (SELECT sum(n_lines) FROM l) END AS line_share
+FROM j""").replace(")\n, t AS", "),\nt AS")
+
+ORDER_COVERAGE_SQL = R.with_ctes(R.EDITED_CTES, f"""
+, psk AS (SELECT item_key, source, min(price) AS offer_price FROM offers GROUP BY item_key, source)
+SELECT ol.position, ol.item_key, ol.amount, ol.price, count(p.source) AS n_sources,
+       count(*) FILTER (WHERE ol.price > 0 AND p.offer_price <= ol.price * 1.05) AS n_close
+FROM {_ORDER_LINES} LEFT JOIN psk p USING (item_key)
+WHERE ol.amount > 0
+GROUP BY ol.position, ol.item_key, ol.amount, ol.price""").replace(")\n, psk AS", "),\npsk AS")
+
 
 def _offers_and_best(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     registry, sheet_rows = C._inputs(spark, tables_dir)
@@ -187,3 +210,13 @@ def order_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tied_best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items with several offers at the lowest price, and the tie winner."""
     return A.tied_best_offers(*_offers_and_best(spark, tables_dir))
+
+
+def supplier_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier file: share of the order's value and of its lines."""
+    return A.supplier_spend_share(Ord.edited_worksheet(spark, tables_dir))
+
+
+def order_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order line: sources offering the item and those close to its price."""
+    return A.order_coverage(C.normalized_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir))

@@ -31,6 +31,8 @@ CASES = [
     (A.supplier_price_changes, A.SUPPLIER_PRICE_CHANGES_SQL),
     (A.order_savings, A.ORDER_SAVINGS_SQL),
     (A.tied_best_offers, A.TIED_BEST_OFFERS_SQL),
+    (A.supplier_spend_share, A.SUPPLIER_SPEND_SHARE_SQL),
+    (A.order_coverage, A.ORDER_COVERAGE_SQL),
 ]
 
 
