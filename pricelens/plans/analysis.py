@@ -132,7 +132,7 @@ GROUP BY ol.position, ol.item_key, ol.amount, ol.price""").replace(")\n, psk AS"
 
 
 def _offers_and_best(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    registry, sheet_rows = C._inputs(spark, tables_dir)
+    registry, sheet_rows = C.inputs(spark, tables_dir)
     offers = O.normalized_offers(registry, sheet_rows)
     return offers, O.best_offers(offers)
 
@@ -154,7 +154,7 @@ def items_listed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that join differently written codes."""
-    registry, sheet_rows = C._inputs(spark, tables_dir)
+    registry, sheet_rows = C.inputs(spark, tables_dir)
     accepted = O.offers_from_mapped(O.mapped_columns(registry, sheet_rows)).where(F.col("price").isNotNull())
     return A.key_merge_report(accepted)
 
@@ -171,7 +171,7 @@ def duplicate_offers_within_list(spark: SparkSession, tables_dir: str) -> DataFr
 
 def list_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable list: blank rows, rows without code, blank and rejected prices."""
-    registry, sheet_rows = C._inputs(spark, tables_dir)
+    registry, sheet_rows = C.inputs(spark, tables_dir)
     layouts = O.source_layouts(registry, sheet_rows)
     offers_all = O.offers_from_mapped(O.mapped_columns(registry, sheet_rows, layouts))
     return A.list_quality_report(layouts, offers_all)
@@ -179,7 +179,7 @@ def list_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zero_price_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items won at a price of zero or below."""
-    registry, sheet_rows = C._inputs(spark, tables_dir)
+    registry, sheet_rows = C.inputs(spark, tables_dir)
     mapped = O.mapped_columns(registry, sheet_rows)
     best = O.best_offers(O.offers_from_mapped(mapped).where(F.col("price").isNotNull()))
     return A.zero_price_winners(best, mapped)

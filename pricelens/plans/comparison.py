@@ -57,7 +57,8 @@ FROM sheet_rows WHERE row_idx < {PREVIEW_ROWS}
 """
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The registry and the raw sheet rows under ``tables_dir``."""
     return read_table(spark, tables_dir, "list_registry"), read_table(spark, tables_dir, "sheet_rows")
 
 
@@ -75,22 +76,22 @@ def sheet_preview(spark: SparkSession, tables_dir: str, n: int = PREVIEW_ROWS) -
 
 def mapping_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header row and column positions of every registered list."""
-    return O.mapping_check(*_inputs(spark, tables_dir))
+    return O.mapping_check(*inputs(spark, tables_dir))
 
 
 def mapped_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item, price and description cells of every data row of usable lists."""
-    return O.mapped_columns(*_inputs(spark, tables_dir))
+    return O.mapped_columns(*inputs(spark, tables_dir))
 
 
 def normalized_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All accepted offers with normalised item keys and decimal prices."""
-    return O.normalized_offers(*_inputs(spark, tables_dir))
+    return O.normalized_offers(*inputs(spark, tables_dir))
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lists that cannot be read or mapped, and rows whose price does not parse."""
-    return O.ingest_rejects(*_inputs(spark, tables_dir))
+    return O.ingest_rejects(*inputs(spark, tables_dir))
 
 
 def best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Copies of a row cannot change a minimum, so the offers are not
     de-duplicated first: that saves a full shuffle of the sheet rows.
     """
-    registry, sheet_rows = _inputs(spark, tables_dir)
+    registry, sheet_rows = inputs(spark, tables_dir)
     return O.best_offers(O.normalized_offers(registry, sheet_rows, dedupe=False))
 
 
@@ -123,7 +124,7 @@ def compare_price_lists(spark: SparkSession, tables_dir: str, out_dir: str | Non
     overwrites both tables, so outputs never hold duplicates.
     """
     out = (out_dir or new_output_dir(spark, "compare_price_lists")).rstrip("/")
-    registry, sheet_rows = _inputs(spark, tables_dir)
+    registry, sheet_rows = inputs(spark, tables_dir)
     O.ingest_rejects(registry, sheet_rows).write.mode("overwrite").parquet(f"{out}/rejects")
     W.sorted_worksheet(O.best_offers(O.normalized_offers(registry, sheet_rows, dedupe=False))).write.mode(
         "overwrite"
@@ -133,7 +134,7 @@ def compare_price_lists(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def item_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw item cell with its shown item and comparison key."""
-    mapped = O.mapped_columns(*_inputs(spark, tables_dir))
+    mapped = O.mapped_columns(*inputs(spark, tables_dir))
     from ..functions import text as T
 
     return (
@@ -145,7 +146,7 @@ def item_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw price cell with the offer price it yields."""
-    mapped = O.mapped_columns(*_inputs(spark, tables_dir))
+    mapped = O.mapped_columns(*inputs(spark, tables_dir))
     from ..functions import text as T
 
     return (

@@ -226,7 +226,7 @@ def order_session(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     replaces them with the same rows and files.
     """
     out = _out(spark, "order_session", out_dir)
-    registry, sheet_rows = C._inputs(spark, tables_dir)
+    registry, sheet_rows = C.inputs(spark, tables_dir)
     O.ingest_rejects(registry, sheet_rows).write.mode("overwrite").parquet(f"{out}/rejects")
     Ord.edited_worksheet(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/edited_worksheet")
     edited = spark.read.parquet(f"{out}/edited_worksheet")
