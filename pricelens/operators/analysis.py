@@ -44,28 +44,26 @@ def item_price_spread(offers: DataFrame) -> DataFrame:
     """Per item: offer and source counts, price range and mean, and the cheapest
     price from any source other than the winner's (the best alternative).
 
-    Everything comes from the per-(source, key) rows: the winning source is
-    the one with the lowest price, then the lowest ``source_ord`` (the row
-    tie-break never crosses sources), so the full winners are not needed.
+    Everything comes from the per-(source, key) rows in one pass: a window per
+    key (one row per source) marks the winning source, the one with the
+    lowest price, then the lowest ``source_ord`` (the row tie-break never
+    crosses sources), and the aggregate that follows reuses its partitioning.
     """
     psk = per_source_key(offers)
-    spread = psk.groupBy("item_key").agg(
-        F.sum("n").alias("n_offers"),
-        F.count(F.lit(1)).alias("n_sources"),
-        F.min("price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-        (F.sum("price_sum").cast("double") / F.sum("n").cast("double")).alias("avg_price"),
-        F.min(F.struct("price", "source_ord", "source")).getField("source").alias("win_source"),
-    )
-    alternative = (
-        psk.join(spread.select("item_key", "win_source"), "item_key")
-        .where(F.col("source") != F.col("win_source"))
-        .groupBy("item_key")
-        .agg(F.min("price").alias("next_price"))
-    )
-    return spread.join(alternative, "item_key", "left").select(
-        "item_key", "n_offers", "n_sources", "min_price", "max_price", "avg_price", "next_price",
-        (F.col("next_price") - F.col("min_price")).cast("decimal(19,6)").alias("saving"),
+    per_key = Window.partitionBy("item_key")
+    marked = psk.withColumn("_win", F.min(F.struct("price", "source_ord", "source")).over(per_key))
+    other = F.col("source") != F.col("_win.source")
+    return (
+        marked.groupBy("item_key")
+        .agg(
+            F.sum("n").alias("n_offers"),
+            F.count(F.lit(1)).alias("n_sources"),
+            F.min("price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            (F.sum("price_sum").cast("double") / F.sum("n").cast("double")).alias("avg_price"),
+            F.min(F.when(other, F.col("price"))).alias("next_price"),
+        )
+        .withColumn("saving", (F.col("next_price") - F.col("min_price")).cast("decimal(19,6)"))
     )
 
 
@@ -162,7 +160,7 @@ def list_quality_report(layouts: DataFrame, offers_all: DataFrame) -> DataFrame:
 def zero_price_winners(best: DataFrame, mapped: DataFrame) -> DataFrame:
     """Items won at a price of zero or below, and whether the price cell was blank."""
     zero = best.where(F.col("price") <= 0).select("item_key", "source", "row_idx", "price")
-    cells = mapped.select("source", "row_idx", "price_cell").dropDuplicates(["source", "row_idx"])
+    cells = mapped.select("source", "row_idx", "price_cell").distinct()
     return zero.join(cells, ["source", "row_idx"], "left").select(
         "item_key", "source", "row_idx", "price", T.is_blank("price_cell").alias("blank_price")
     )

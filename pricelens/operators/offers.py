@@ -77,7 +77,7 @@ def source_layouts(registry: DataFrame, sheet_rows: DataFrame, small: bool | Non
         keys = F.broadcast(keys)
     headers = (
         sheet_rows.join(keys, ["source", "row_idx"], "left_semi")
-        .dropDuplicates(["source", "row_idx"])
+        .distinct()
         .select("source", F.col("row_idx").alias("_hidx"), F.col("cells").alias("header"))
     )
     stats = source_stats(sheet_rows)
@@ -152,7 +152,9 @@ def mapped_columns(
             cell("description_pos").alias("description_cell"),
         )
     )
-    return rows.dropDuplicates(["source", "row_idx"]) if dedupe else rows
+    # Copies of a row are equal in every column, so a hash-based distinct
+    # removes them (dropDuplicates on two keys would sort to pick a copy).
+    return rows.distinct() if dedupe else rows
 
 
 def union_offers(*offer_frames: DataFrame) -> DataFrame:
@@ -250,7 +252,7 @@ def ingest_rejects(registry: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     layouts = source_layouts(registry, sheet_rows)
     offers_all = offers_from_mapped(mapped_columns(registry, sheet_rows, layouts, dedupe=False))
     return source_rejects(layouts).unionByName(
-        price_rejects(offers_all).dropDuplicates(["source", "position"])
+        price_rejects(offers_all).distinct()
     )
 
 

@@ -154,7 +154,7 @@ def search_matches(edited: DataFrame, term: str, field: str = "description") ->
 
 def orphan_edits(worksheet: DataFrame, edits: DataFrame) -> DataFrame:
     """Edits that cannot apply: an unknown field, or a row key not in the worksheet."""
-    distinct = edits.dropDuplicates(["seq"])
+    distinct = edits.distinct()
     unknown_field = distinct.where(~F.col("field").isin(*WORKSHEET_FIELDS)).select(
         "seq", "row_key", "field", F.lit("unknown_field").alias("reason")
     )
@@ -171,7 +171,7 @@ def quantity_amounts(edits: DataFrame) -> DataFrame:
     """Every distinct typed quantity with the amount totals read from it."""
     return (
         edits.where(F.col("field") == "quantity")
-        .dropDuplicates(["seq"])
+        .distinct()
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("n_edits"))
         .select("value", T.typed_amount("value").alias("amount"), "n_edits")
@@ -193,7 +193,7 @@ def edit_history(edits: DataFrame) -> DataFrame:
     keys = ["row_key", "field"]
     spark = edits.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = edits.dropDuplicates(["seq"])
+    distinct = edits.distinct()
     ordered = materialize(
         distinct.repartitionByRange(n, *keys, "seq").sortWithinPartitions(*keys, "seq")
     ).withColumn("_part", F.spark_partition_id())

@@ -197,7 +197,7 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     out = (out_dir or new_output_dir(spark, "workbook_roundtrip")).rstrip("/")
     folder = f"{out}/workbooks"
-    sheet_rows = read_table(spark, tables_dir, "sheet_rows").dropDuplicates(["source", "row_idx"])
+    sheet_rows = read_table(spark, tables_dir, "sheet_rows").distinct()
     # Writing the index table runs the workbook writers once.
     write_workbooks(sheet_rows, folder).write.mode("overwrite").parquet(f"{out}/written")
     index = spark.read.parquet(f"{out}/written").select(
