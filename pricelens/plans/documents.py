@@ -142,7 +142,9 @@ def pdf_offer_rows(tables: DataFrame, columns=PDF_COLUMNS, first_source_ord: int
     skipped.  Prices are written with a decimal comma, so thousands dots are
     removed and the comma becomes '.' before the usual price rule.
     Documents get ``source_ord`` values from ``first_source_ord`` on, in path
-    order; ``row_idx`` is the row's position in the stacked sheet.
+    order.  ``row_idx`` orders a document's rows by page, table and row:
+    ``page * 2**32 + table_idx * 2**20 + row``, exact because a page holds far
+    fewer than 2**12 tables and a table far fewer than 2**20 rows.
     """
 
     item_col, price_col, description_col = columns
@@ -154,10 +156,15 @@ def pdf_offer_rows(tables: DataFrame, columns=PDF_COLUMNS, first_source_ord: int
         "source", (F.col("_rank") - 1 + F.lit(first_source_ord)).cast("bigint").alias("source_ord")
     )
     rows = (
-        with_position(tables, ["source", "page", "table_idx", "row_idx"], name="_g")
-        .join(headers, ["source", "page", "table_idx"])
+        tables.join(headers, ["source", "page", "table_idx"])
         .where(F.col("row_idx") > 0)
         .join(docs, "source")
+        .withColumn(
+            "_g",
+            F.col("page").cast("bigint") * F.lit(2**32)
+            + F.col("table_idx").cast("bigint") * F.lit(2**20)
+            + F.col("row_idx"),
+        )
     )
     price_text = F.get("cells", F.col("_p1") - 1)
     dotted = F.translate(F.regexp_replace(price_text, r"\.", ""), ",", ".")

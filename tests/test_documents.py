@@ -111,3 +111,22 @@ def test_upper_case_and_legacy_workbooks(spark, tmp_path):
     rows, errors = WB.read_workbooks(spark, str(tmp_path))
     assert [r.cells for r in rows.collect()] == [["a"]]
     assert [r.path.endswith("old.xls") for r in errors.collect()] == [True]
+
+
+def test_pdf_winners_match_brute_force(spark, tables):
+    from decimal import Decimal
+
+    rows = D.extract_pdf_tables(spark, tables).collect()
+    headers = {(r.source, r.page, r.table_idx): list(r.cells) for r in rows if r.row_idx == 0}
+    cheapest = {}
+    for r in rows:
+        h = headers[(r.source, r.page, r.table_idx)]
+        if r.row_idx == 0 or not {"Codice", "Prezzo", "Descrizione"} <= set(h):
+            continue
+        code = r.cells[h.index("Codice")].strip()
+        text = r.cells[h.index("Prezzo")].replace(".", "").replace(",", ".").strip()
+        key = str(int(code)) if code.isdigit() else code.lower()
+        price = Decimal(0) if text == "" else Decimal(text)
+        cheapest[key] = min(price, cheapest.get(key, price))
+    ws = D.compare_pdf_price_lists(spark, tables, with_workbooks=False)
+    assert {r.item_key: r.price for r in ws.collect()} == cheapest
