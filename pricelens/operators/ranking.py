@@ -26,18 +26,18 @@ def with_position(
     """Add ``name``: the 1-based rank of each row in ``order``.
 
     ``order`` must be a total order (ties fully broken) for the result to be
-    deterministic.  The number of range partitions defaults to
-    ``spark.sql.shuffle.partitions``.
+    deterministic.  Without ``partitions`` the range shuffle uses
+    ``spark.sql.shuffle.partitions`` and adaptive execution may merge
+    neighbouring small partitions, which keeps the order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = materialize(ranged.sortWithinPartitions(*order))
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_seq", F.monotonically_increasing_id()
     )
     # One row per partition: its size and first id.  The running sum is a
-    # window over at most n rows, so it cannot grow with the data.
+    # window over one row per partition, so it cannot grow with the data.
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     offsets = sizes.withColumn(
         "_offset",

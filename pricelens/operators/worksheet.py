@@ -191,11 +191,9 @@ def edit_history(edits: DataFrame) -> DataFrame:
     over many tasks.
     """
     keys = ["row_key", "field"]
-    spark = edits.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = edits.distinct()
     ordered = materialize(
-        distinct.repartitionByRange(n, *keys, "seq").sortWithinPartitions(*keys, "seq")
+        distinct.repartitionByRange(*keys, "seq").sortWithinPartitions(*keys, "seq")
     ).withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part", *keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("_before", F.max("edited_at").over(inside))
