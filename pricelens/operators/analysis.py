@@ -248,12 +248,17 @@ def order_savings(offers: DataFrame, edited: DataFrame) -> DataFrame:
 
 
 def tied_best_offers(offers: DataFrame, best: DataFrame) -> DataFrame:
-    """Items with two or more offers at the lowest price, and which one wins."""
-    win = best.select("item_key", F.col("price").alias("win_price"), F.col("source").alias("winner"))
-    at_min = offers.join(win, "item_key").where(F.col("price") == F.col("win_price"))
-    per_source = at_min.groupBy("item_key", "source", "source_ord", "winner").agg(F.count(F.lit(1)).alias("n"))
+    """Items with two or more offers at the lowest price, and which one wins.
+
+    Offers are first counted per (key, source, price), so a key listed many
+    times at the same price collapses before it meets the winners; only then
+    are the counts at the winning price joined and summed.
+    """
+    win = best.select("item_key", F.col("price").alias("price"), F.col("source").alias("winner"))
+    counted = offers.groupBy("item_key", "source", "source_ord", "price").agg(F.count(F.lit(1)).alias("n"))
+    at_min = counted.join(win, ["item_key", "price"])
     return (
-        per_source.groupBy("item_key", "winner")
+        at_min.groupBy("item_key", "winner")
         .agg(
             F.sum("n").alias("n_tied"),
             F.count(F.lit(1)).alias("n_tied_sources"),

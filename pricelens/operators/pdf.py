@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import broadcast_if_small
 from .ranking import with_position
 
 
@@ -205,7 +206,9 @@ def stack_tables(tables: DataFrame) -> DataFrame:
         .alias("cells"),
     )
     ranked = with_position(rows, ["source", "page", "table_idx", "row_idx"], name="_g")
-    first = ranked.groupBy("source").agg(F.min("_g").alias("_g0"))
+    # One row per document: broadcast after a bounded count, so a very large
+    # document is not gathered by a shuffle join on its name.
+    first = broadcast_if_small(ranked.groupBy("source").agg(F.min("_g").alias("_g0")))
     return ranked.join(first, "source").select(
         "source", (F.col("_g") - F.col("_g0")).cast("bigint").alias("row_idx"), "cells"
     )

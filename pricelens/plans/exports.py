@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..operators import offers as O
 from ..operators import worksheet as W
+from ..operators.joins import broadcast_if_small
 from ..operators.ranking import with_position
 from ..session import new_output_dir
 from ..sources import delimited as D
@@ -188,7 +189,7 @@ def convert_snapshot_dialect(spark: SparkSession, tables_dir: str, out_dir: str
                 F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     )
     ranked = with_position(back, ["path", "_file", "_seq"], name="_g")
-    first = ranked.groupBy("path").agg(F.min("_g").alias("_g0"))
+    first = broadcast_if_small(ranked.groupBy("path").agg(F.min("_g").alias("_g0")))
     return ranked.join(first, "path").select(
         "path", (F.col("_g") - F.col("_g0") + 1).cast("bigint").alias("row_no"), "price_text"
     )
