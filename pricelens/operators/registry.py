@@ -67,12 +67,14 @@ def added_lists(registry: DataFrame, uploads: DataFrame) -> DataFrame:
     return ranked.withColumn("source_ord", (F.lit(base) + F.col("_rank")).cast("bigint")).drop("_rank")
 
 
-def register(registry: DataFrame, uploads: DataFrame) -> DataFrame:
+def register(registry: DataFrame, uploads: DataFrame, added: DataFrame | None = None) -> DataFrame:
     """The registry after the uploads: existing rows unchanged ('existing')
-    and added rows ('added'), one row per source."""
+    and added rows ('added'), one row per source.  ``added`` may pass in the
+    result of :func:`added_lists` when the caller already has it."""
     existing = registry.select(*REGISTRY_COLUMNS, F.lit("existing").alias("status"))
-    added = added_lists(registry, uploads).select(*REGISTRY_COLUMNS, F.lit("added").alias("status"))
-    return existing.unionByName(added)
+    if added is None:
+        added = added_lists(registry, uploads)
+    return existing.unionByName(added.select(*REGISTRY_COLUMNS, F.lit("added").alias("status")))
 
 
 def duplicate_uploads(registry: DataFrame, uploads: DataFrame) -> DataFrame:
