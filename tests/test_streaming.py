@@ -78,3 +78,33 @@ def test_edits_over_shuffled_batches(spark, tables, tmp_path):
     edited, totals = J.stream_order_edits(spark, worksheet, _stream_dir(spark, str(incoming), "worksheet_edits"), str(tmp_path / "s"))
     assert_same_rows(edited, tables, O.APPLY_ORDER_EDITS_SQL)
     assert_same_rows(totals, tables, O.SUPPLIER_TOTALS_SQL)
+
+
+def test_registration_over_batches_with_restart(spark, tables, tmp_path):
+    uploads = read_table(spark, tables, "list_uploads")
+    # Arrivals in upload_id order, two per file, the last two repeated.
+    ids = sorted(r.upload_id for r in uploads.select("upload_id").collect())
+    incoming = tmp_path / "uploads"
+    chunks = [ids[i:i + 2] for i in range(0, len(ids), 2)] + [ids[-2:]]
+    for i, chunk in enumerate(chunks):
+        uploads.where(F.col("upload_id").isin(chunk)).coalesce(1).write.parquet(str(incoming / f"arrival_{i:03d}"))
+    registry = read_table(spark, tables, "list_registry")
+    root = str(tmp_path / "state")
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    half = len(chunks) // 2
+    for i in range(half):
+        (incoming / f"arrival_{i:03d}").rename(staged / f"arrival_{i:03d}")
+    J.stream_registration(spark, registry, _stream_dir(spark, str(staged), "list_uploads"), root)
+    for i in range(half, len(chunks)):
+        (incoming / f"arrival_{i:03d}").rename(staged / f"arrival_{i:03d}")
+    final = J.stream_registration(spark, registry, _stream_dir(spark, str(staged), "list_uploads"), root)
+    assert_same_rows(final, tables, G.REGISTER_PRICE_LISTS_SQL)
+
+
+def test_pdf_progress_over_batches_with_repeats(spark, tables, tmp_path):
+    pages = read_table(spark, tables, "pdf_pages")
+    incoming = tmp_path / "pages"
+    _split(pages.unionByName(pages), str(incoming), 3, seed=3)
+    report = J.stream_pdf_progress(spark, _stream_dir(spark, str(incoming), "pdf_pages"), str(tmp_path / "s"))
+    assert_same_rows(report, tables, D.PDF_PAGE_REPORT_SQL)
