@@ -41,8 +41,11 @@ def mapping_set(df: DataFrame) -> F.Column:
     return F.col("item_col").isNotNull() & F.col("price_col").isNotNull() & F.col("description_col").isNotNull()
 
 
-def _has_value(cells: str = "cells") -> F.Column:
-    return F.exists(F.col(cells), lambda c: c.isNotNull())
+def has_value(cells: str = "cells") -> F.Column:
+    """True when the array holds a non-null element.  ``array_max`` skips
+    nulls and is null for an empty array, and unlike a lambda over the
+    elements it runs in generated code."""
+    return F.array_max(F.col(cells)).isNotNull()
 
 
 def source_stats(sheet_rows: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def source_stats(sheet_rows: DataFrame) -> DataFrame:
     source, so a source with a third of all rows costs no more than others.
     """
     return sheet_rows.groupBy("source").agg(
-        F.max(F.when(_has_value(), F.col("row_idx"))).alias("last_row"),
+        F.max(F.when(has_value(), F.col("row_idx"))).alias("last_row"),
         F.lit(True).alias("has_rows"),
     )
 

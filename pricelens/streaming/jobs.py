@@ -70,7 +70,7 @@ def stream_registration(spark: SparkSession, registry: DataFrame, uploads: DataF
 def _new_rows_ready(rows: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that can be mapped now and those to keep waiting."""
     joined = rows.join(layouts, "source", "left")
-    has_value = F.exists(F.col("cells"), lambda c: c.isNotNull())
+    has_value = O.has_value()
     known = F.col("header").isNotNull()
     ready = known & (F.col("row_idx") > F.col("header_idx")) & (has_value | (F.col("row_idx") < F.col("last_row")))
     waiting = ~known | ((F.col("row_idx") > F.col("header_idx")) & ~has_value & ~(F.col("row_idx") < F.coalesce(F.col("last_row"), F.lit(-1))))
@@ -101,7 +101,7 @@ def stream_best_offers(spark: SparkSession, registry: DataFrame, sheet_rows: Dat
             reg.select("source", F.col("header_idx").cast("bigint").alias("row_idx")), ["source", "row_idx"], "left_semi"
         ).select("source", F.col("cells").alias("header"))
         headers = state.write("headers", batch_id, state.read("headers", previous).unionByName(header_rows).dropDuplicates(["source"]))
-        filled = rows.where(F.exists("cells", lambda c: c.isNotNull())).groupBy("source").agg(F.max("row_idx").alias("last_row"))
+        filled = rows.where(O.has_value()).groupBy("source").agg(F.max("row_idx").alias("last_row"))
         last_row = state.write(
             "last_row", batch_id,
             state.read("last_row", previous).unionByName(filled).groupBy("source").agg(F.max("last_row").alias("last_row")),
