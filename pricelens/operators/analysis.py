@@ -317,3 +317,29 @@ def order_coverage(offers: DataFrame, edited: DataFrame, margin: str = CLOSE_PRI
             F.count(F.when((F.col("price") > 0) & (F.col("offer_price") <= limit), 1)).alias("n_close"),
         )
     )
+
+
+def price_history(offers: DataFrame) -> DataFrame:
+    """Per item key (code set) and supplier base name: the lowest price in each
+    successive list of that name, in registration order.
+
+    Offers are first reduced to one row per (list, key), so the collected
+    history holds one entry per list sharing the base name.
+    """
+    psk = per_source_key(offers.where(F.col("item_key") != "")).withColumn(
+        "source_file", T.source_name("source")
+    )
+    return (
+        psk.groupBy("item_key", "source_file")
+        .agg(
+            F.count(F.lit(1)).alias("n_lists"),
+            F.sort_array(F.collect_list(F.struct("source_ord", "source", "price"))).alias("history"),
+        )
+        .select(
+            "item_key", "source_file", "n_lists",
+            F.col("history.price").alias("prices"),
+            F.col("history.source").alias("sources"),
+            F.element_at(F.col("history.price"), 1).alias("first_price"),
+            F.element_at(F.col("history.price"), -1).alias("last_price"),
+        )
+    )

@@ -130,6 +130,14 @@ FROM {_ORDER_LINES} LEFT JOIN psk p USING (item_key)
 WHERE ol.amount > 0
 GROUP BY ol.position, ol.item_key, ol.amount, ol.price""").replace(")\n, psk AS", "),\npsk AS")
 
+PRICE_HISTORY_PER_ITEM_SQL = R.with_ctes(R.OFFERS_CTES, f"""
+SELECT item_key, source_file, count(*) AS n_lists,
+       list(price ORDER BY source_ord) AS prices, list(source ORDER BY source_ord) AS sources,
+       arg_min(price, source_ord) AS first_price, arg_max(price, source_ord) AS last_price
+FROM (SELECT source, source_ord, item_key, {R.base_name('source')} AS source_file, min(price) AS price
+      FROM offers WHERE item_key <> '' GROUP BY ALL)
+GROUP BY item_key, source_file""")
+
 
 def _offers_and_best(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     registry, sheet_rows = C.inputs(spark, tables_dir)
@@ -220,3 +228,8 @@ def supplier_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order line: sources offering the item and those close to its price."""
     return A.order_coverage(C.normalized_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir))
+
+
+def price_history_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and supplier base name: the price in each successive list."""
+    return A.price_history(C.normalized_offers(spark, tables_dir))

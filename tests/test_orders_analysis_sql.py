@@ -33,6 +33,7 @@ CASES = [
     (A.tied_best_offers, A.TIED_BEST_OFFERS_SQL),
     (A.supplier_spend_share, A.SUPPLIER_SPEND_SHARE_SQL),
     (A.order_coverage, A.ORDER_COVERAGE_SQL),
+    (A.price_history_per_item, A.PRICE_HISTORY_PER_ITEM_SQL),
 ]
 
 
