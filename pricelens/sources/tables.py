@@ -68,12 +68,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read one input table as a stream: files named like the table (or, when
-    the table is a folder, the files inside it) that appear under its path."""
-    import os
+    """Read one input table as a stream: the files inside the table's folder,
+    or, when the table is a single file, files with its name in ``tables_dir``.
 
+    Whether the table is a folder is read from Spark's own file listing, so
+    the check works on any file system Spark can read.
+    """
     path = table_path(tables_dir, name)
+    leaf = path.rstrip("/").rsplit("/", 1)[-1]
+    listed = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    in_folder = any(f.rstrip("/").split("/")[-2:-1] == [leaf] for f in listed)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    if in_folder:
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("pathGlobFilter", leaf).parquet(tables_dir)
