@@ -208,7 +208,7 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     # Writing the index table runs the workbook writers once.
     write_workbooks(sheet_rows, folder).write.mode("overwrite").parquet(f"{out}/written")
     index = spark.read.parquet(f"{out}/written").select(
-        "source", F.regexp_replace("path", "^(?!file:)", "file:").alias("path")
+        "source", F.regexp_replace("path", "^(?![A-Za-z][A-Za-z0-9+.-]*:)", "file:").alias("path")
     )
     rows, _errors = read_workbooks(spark, folder)
     return normalize_sheet_rows(rows.join(index, "path").select("source", "row_idx", "cells"))
