@@ -114,6 +114,30 @@ def sorted_worksheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return worksheet(spark, tables_dir)
 
 
+def write_comparison(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Run the comparison once and write its tables under ``out``.
+
+    The per-source layouts (one row per list) and the mapped offer rows
+    (three cells per row, far smaller than the raw rows) are written first;
+    the rejects and the sorted worksheet are then derived from those tables,
+    so the raw sheet rows are read by one set of passes only, and a lost
+    executor never sends the job back to them.  Returns ``(worksheet,
+    rejects)`` as written.  Every table is overwritten.
+    """
+    registry, sheet_rows = inputs(spark, tables_dir)
+    O.source_layouts(registry, sheet_rows).write.mode("overwrite").parquet(f"{out}/layouts")
+    layouts = spark.read.parquet(f"{out}/layouts")
+    offers_all = O.offers_from_mapped(O.mapped_columns(registry, sheet_rows, layouts, dedupe=False))
+    offers_all.write.mode("overwrite").parquet(f"{out}/offer_rows")
+    rows = spark.read.parquet(f"{out}/offer_rows")
+    O.source_rejects(layouts).unionByName(O.price_rejects(rows).distinct()).write.mode("overwrite").parquet(
+        f"{out}/rejects"
+    )
+    best = O.best_offers(rows.where(F.col("price").isNotNull()))
+    W.sorted_worksheet(best).write.mode("overwrite").parquet(f"{out}/worksheet")
+    return spark.read.parquet(f"{out}/worksheet"), spark.read.parquet(f"{out}/rejects")
+
+
 def compare_price_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole comparison job.
 
@@ -121,15 +145,10 @@ def compare_price_lists(spark: SparkSession, tables_dir: str, out_dir: str | Non
     an unset column, writes the rejects and the ordered worksheet as Parquet
     tables under ``out_dir`` (replacing earlier outputs of the job), and
     returns the worksheet as written.  A rerun, or a restart after a stop,
-    overwrites both tables, so outputs never hold duplicates.
+    overwrites every table, so outputs never hold duplicates.
     """
     out = (out_dir or new_output_dir(spark, "compare_price_lists")).rstrip("/")
-    registry, sheet_rows = inputs(spark, tables_dir)
-    O.ingest_rejects(registry, sheet_rows).write.mode("overwrite").parquet(f"{out}/rejects")
-    W.sorted_worksheet(O.best_offers(O.normalized_offers(registry, sheet_rows, dedupe=False))).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/worksheet")
-    return spark.read.parquet(f"{out}/worksheet")
+    return write_comparison(spark, tables_dir, out)[0]
 
 
 def item_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..operators import offers as O
 from ..operators import worksheet as W
 from ..operators.joins import broadcast_if_small
 from ..operators.ranking import with_position
@@ -227,9 +226,10 @@ def order_session(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     replaces them with the same rows and files.
     """
     out = _out(spark, "order_session", out_dir)
-    registry, sheet_rows = C.inputs(spark, tables_dir)
-    O.ingest_rejects(registry, sheet_rows).write.mode("overwrite").parquet(f"{out}/rejects")
-    Ord.edited_worksheet(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/edited_worksheet")
+    worksheet, _rejects = C.write_comparison(spark, tables_dir, out)
+    W.apply_edits(worksheet, Ord.edits(spark, tables_dir)).write.mode("overwrite").parquet(
+        f"{out}/edited_worksheet"
+    )
     edited = spark.read.parquet(f"{out}/edited_worksheet")
     export_orders_to(edited, f"{out}/result_compared")
     export_supplier_orders_to(edited, f"{out}/supplier_orders")
