@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from pricelens.operators import pdf as P
 from pricelens.plans import documents as D
 from pricelens.sources import workbooks as WB
