@@ -200,8 +200,8 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     Both sides are normalised the same way (empty text as null, trailing
     nulls cut, rows after the last filled row dropped); the returned rows are
     those read back from the files, keyed by the source they were written for.
+    Files that cannot be read are listed in ``read_errors`` under ``out_dir``.
     """
-
     out = (out_dir or new_output_dir(spark, "workbook_roundtrip")).rstrip("/")
     folder = f"{out}/workbooks"
     sheet_rows = read_table(spark, tables_dir, "sheet_rows").distinct()
@@ -210,13 +210,13 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     index = spark.read.parquet(f"{out}/written").select(
         "source", F.regexp_replace("path", "^(?![A-Za-z][A-Za-z0-9+.-]*:)", "file:").alias("path")
     )
-    rows, _errors = read_workbooks(spark, folder)
+    rows, errors = read_workbooks(spark, folder)
+    errors.write.mode("overwrite").parquet(f"{out}/read_errors")
     return normalize_sheet_rows(rows.join(index, "path").select("source", "row_idx", "cells"))
 
 
 def normalize_sheet_rows(rows: DataFrame) -> DataFrame:
     """Empty text as null, trailing nulls cut, rows after the last filled row dropped."""
-
     cleaned = F.transform(F.coalesce(F.col("cells"), F.array()), lambda c: F.when(c != "", c))
     filled = F.transform(F.reverse(F.col("_c")), lambda c: c.isNotNull())
     last = F.array_position(filled, True)
