@@ -27,7 +27,7 @@ from .components import connected_components
 from .words import window_hashes, word_hashes
 
 WIDTH = 5  # words in a shingle
-SHARE = 0.001  # a shingle in this share of a batch of documents counts as frequent
+FREQUENT = 200_000  # shingles known as the most frequent; the choice affects speed, not results
 PARTS = 256  # parts of the hash range that the suffix filter compares
 WIDE = 16  # nodes of a shingle beyond which they are first compared with a lead
 POSTINGS = 250_000  # shingles that one task groups at a time
@@ -63,22 +63,23 @@ def _spread(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    """A row per document (``doc_id, node, n``) and, with ``shingle`` set, per frequent shingle of a batch."""
+    """A row per document (``doc_id, node, n, spread``) and, with ``shingle`` set, per shingle that a batch repeats."""
 
     def build(batch):
         sets = [shingle_set(text) for text in texts_of(batch)]
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        frequent = counts >= max(3, SHARE * len(sets))
+        frequent = counts > 1
         shingles, counts = shingles[frequent].view(np.int64).tolist(), counts[frequent].tolist()
         none = [None] * len(shingles)
         return {
             "doc_id": batch.column("doc_id").to_pylist() + none,
             "node": [set_id(s) for s in sets] + none,
             "n": [len(s) for s in sets] + counts,
+            "spread": [_spread(s) for s in sets] + none,
             "shingle": [None] * len(sets) + shingles,
         }
 
-    return map_batches(documents, build, "doc_id long, node long, n long, shingle long")
+    return map_batches(documents, build, "doc_id long, node long, n long, spread array<int>, shingle long")
 
 
 def _postings(documents: DataFrame, frequent: dict[int, int], percent: int, buckets: int) -> DataFrame:
@@ -144,9 +145,8 @@ def _shared(key: tuple, group: pa.Table) -> pa.Table:
     })
 
 
-def _candidates(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that may reach the similarity by length, position and spread."""
-    facts = sets.select("node", "n", "spread")
     a = facts.toDF("a", "a_n", "a_spread")
     b = facts.toDF("b", "b_n", "b_spread")
     # Least overlap of two sets of these sizes that reaches the similarity.
@@ -222,10 +222,15 @@ def _pairs(found: DataFrame) -> DataFrame:
     )
 
 
-def _join_groups(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_groups(documents: DataFrame, signatures: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """``node, root`` for the nodes that are linked with another one."""
     spark = postings.sparkSession
     n_postings = postings.count()
+    facts = stored(
+        signatures.join(postings.select("node").distinct(), "node", "left_semi")
+        .select("node", "n", "spread").dropDuplicates(["node"]),
+        "nodes",
+    )
     roots = spark.createDataFrame([], "node long, root long")
     compared = spark.createDataFrame([], "a long, b long")
     before = None
@@ -233,37 +238,28 @@ def _join_groups(postings: DataFrame, sets: DataFrame, percent: int) -> DataFram
         mixed = _mixed(postings, roots)
         # Pairs that comparing everything between groups would look at now.
         ahead = mixed.where("root <> main").agg(F.coalesce(F.sum("nodes"), F.lit(0))).first()[0]
-        last = ahead <= n_postings or (before is not None and ahead > 0.8 * before)
+        last = ahead <= 4 * n_postings or (before is not None and ahead > 0.8 * before)
         pairs = _pairs_between_groups(mixed) if last else _pairs_with_lead(mixed, turn)
-        candidates = stored(_candidates(pairs, sets, percent).join(compared, ["a", "b"], "left_anti"), "candidates")
-        links = _similar(candidates, sets, percent)
+        candidates = stored(_candidates(pairs, facts, percent).join(compared, ["a", "b"], "left_anti"), "candidates")
+        links = _similar(candidates, _sets_of(documents, signatures, candidates), percent)
         roots = connected_components(links.union(roots.select("node", "root")))
         if last:
             return roots
         compared, before = compared.union(candidates), ahead
 
 
-def _sets_of(documents: DataFrame, signatures: DataFrame, postings: DataFrame) -> DataFrame:
-    """``node, n, spread, shingles`` of every node that shares a prefix shingle."""
-    nodes = postings.select("node").distinct()
-    holders = stored(
-        signatures.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("holder")).select("holder").distinct(),
-        "holders",
-    )
+def _sets_of(documents: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``node, shingles`` of every node in ``pairs``, from one document that has it."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    holders = signatures.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("holder"))
+    holders = stored(holders.select("holder").distinct(), "holders")
     texts = documents.join(broadcast_if_small(holders), F.col("doc_id").eqNullSafe(F.col("holder")))
 
     def build(batch):
         sets = {set_id(s): s for s in map(shingle_set, texts_of(batch)) if len(s)}
-        return {
-            "node": list(sets),
-            "n": [len(s) for s in sets.values()],
-            "spread": [_spread(s) for s in sets.values()],
-            "shingles": [s.view(np.int64) for s in sets.values()],
-        }
+        return {"node": list(sets), "shingles": [s.view(np.int64) for s in sets.values()]}
 
-    sets = map_batches(
-        texts.select("text"), build, "node long, n long, spread array<int>, shingles array<long>"
-    )
+    sets = map_batches(texts.select("text"), build, "node long, shingles array<long>")
     return stored(sets.dropDuplicates(["node"]), "shingle-sets")
 
 
@@ -279,15 +275,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     signatures = stored(_signatures(documents), "signatures")
-    rows = signatures.where("shingle is null").select("doc_id", "node", "n")
-    n_rows, n_shingles = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-
-    # At most (mean set size / SHARE) shingles are this frequent, whatever the number of documents.
-    frequent = {
-        shingle: documents_with
-        for shingle, documents_with in signatures.where("shingle is not null")
-        .groupBy("shingle").agg(F.sum("n").alias("count")).where(F.col("count") >= max(3, SHARE * n_rows)).collect()
-    }
+    rows = signatures.where("shingle is null").drop("shingle")
+    n_shingles = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = signatures.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("documents"))
+    frequent = dict(map(tuple, counts.orderBy(F.desc("documents"), "shingle").limit(FREQUENT).collect()))
     buckets = 1 + n_shingles * (100 - percent) // 100 // POSTINGS
     postings = stored(
         _postings(documents, frequent, percent, buckets)
@@ -295,10 +286,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         .dropDuplicates(["shingle", "node"]),
         "shared-postings",
     )
-    sets = _sets_of(documents, rows, postings)
-
-    roots = _join_groups(postings, sets, percent)
-    grouped = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = _join_groups(documents, rows, postings, percent)
+    grouped = rows.drop("spread").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = stored(grouped, "grouped-documents")
     # Written first: as a plain table, Spark can split a large group in the join.
     smallest = stored(grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest")), "groups")
