@@ -45,10 +45,16 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = ids = np.array(ids, "<u4").tobytes()
+        if word[-1:] in (b",", b".") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]  # the tokenizer parts letters and punctuation
+        elif word.isalpha():  # ASCII letters only, which the tokenizer hands to its model as they are
+            ids = np.array([token.id for token in self.model.tokenize(word.decode())], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
