@@ -58,7 +58,7 @@ def page_report(pages: DataFrame) -> DataFrame:
         F.col("n_pages").isNotNull().alias("readable"),
         F.coalesce(F.col("pages_done"), F.lit(0)).cast("bigint").alias("pages_done"),
         F.coalesce(F.col("pages_failed"), F.lit(0)).cast("bigint").alias("pages_failed"),
-        F.when(F.col("n_pages") > 0, F.floor(F.lit(100) * F.col("pages_done") / F.col("n_pages")))
+        F.when(F.col("n_pages") > 0, F.floor(F.lit(100) * F.coalesce("pages_done", F.lit(0)) / F.col("n_pages")))
         .cast("int")
         .alias("percent"),
     )

@@ -139,8 +139,8 @@ def pdf_offer_rows(tables: DataFrame, columns=PDF_COLUMNS, first_source_ord: int
 
     Each table's header row names its columns; the item, price and
     description cells are picked by exact name, tables lacking a name are
-    skipped.  Prices are written with a decimal comma, so thousands dots are
-    removed and the comma becomes '.' before the usual price rule.
+    skipped.  Each document has its own decimal mark, the one that more of its
+    prices show (a comma if neither does); the other mark groups thousands.
     Documents get ``source_ord`` values from ``first_source_ord`` on, in path
     order.  ``row_idx`` orders a document's rows by page, table and row:
     ``page * 2**32 + table_idx * 2**20 + row``, exact because a page holds far
@@ -167,11 +167,18 @@ def pdf_offer_rows(tables: DataFrame, columns=PDF_COLUMNS, first_source_ord: int
         )
     )
     price_text = F.get("cells", F.col("_p1") - 1)
-    dotted = F.translate(F.regexp_replace(price_text, r"\.", ""), ",", ".")
+    shows = lambda regex: F.count(F.when(F.trim(price_text).rlike(regex), 1))
+    marks = rows.groupBy("source").agg(
+        (shows(r"\.(\d{1,2}|\d{4,})$") > shows(r",(\d{1,2}|\d{4,})$")).alias("_point")
+    )
+    rows = rows.join(marks, "source")
+    plain = F.when(F.col("_point"), F.translate(price_text, ",", "")).otherwise(
+        F.translate(F.translate(price_text, ".", ""), ",", ".")
+    )
     return rows.select(
         "source", "source_ord", F.col("_g").alias("row_idx"),
         T.na_to_null(F.get("cells", F.col("_p0") - 1)).alias("item_cell"),
-        T.na_to_null(dotted).alias("price_cell"),
+        T.na_to_null(plain).alias("price_cell"),
         T.na_to_null(F.get("cells", F.col("_p2") - 1)).alias("description_cell"),
     )
 
@@ -208,7 +215,7 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     # Writing the index table runs the workbook writers once.
     write_workbooks(sheet_rows, folder).write.mode("overwrite").parquet(f"{out}/written")
     index = spark.read.parquet(f"{out}/written").select(
-        "source", F.regexp_replace("path", "^(?![A-Za-z][A-Za-z0-9+.-]*:)", "file:").alias("path")
+        "source", F.regexp_replace("path", "^(file:)?/+", "file:/").alias("path")
     )
     rows, errors = read_workbooks(spark, folder)
     errors.write.mode("overwrite").parquet(f"{out}/read_errors")

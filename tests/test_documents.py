@@ -85,9 +85,9 @@ def test_pdf_lists_join_the_comparison(spark, tables):
 
 def test_workbook_codec_round_trip():
     # Made-up cells: padding, accents, XML-special and control characters.
-    rows = [(0, ["Titolo"]), (2, ["Code", None, " AB-1 ", "caffè", "<&>", "a_x0041_b", "tab\there"]), (5, [])]
+    rows = [(0, ["Titolo"]), (2, ["Code", None, " AB-1 ", "caffè", "<&>", "a_x0041_x0042_", "a\rb\r\nc\td"]), (5, [])]
     assert WB.decode_workbook(WB.encode_workbook(rows)) == [
-        (0, ["Titolo"]), (2, ["Code", None, " AB-1 ", "caffè", "<&>", "a_x0041_b", "tab\there"]), (5, []),
+        (0, ["Titolo"]), (2, ["Code", None, " AB-1 ", "caffè", "<&>", "a_x0041_x0042_", "a\rb\r\nc\td"]), (5, []),
     ]
 
 
@@ -116,15 +116,51 @@ def test_pdf_winners_match_brute_force(spark, tables):
 
     rows = D.extract_pdf_tables(spark, tables).collect()
     headers = {(r.source, r.page, r.table_idx): list(r.cells) for r in rows if r.row_idx == 0}
+    prices = {}
+    for r in rows:
+        h = headers[(r.source, r.page, r.table_idx)]
+        if r.row_idx and "Prezzo" in h:
+            prices.setdefault(r.source, []).append(r.cells[h.index("Prezzo")].strip())
+    # A document that ends any price in a point and two digits writes decimals with a point.
+    point = {source for source, texts in prices.items() if any(t[-3:-2] == "." for t in texts)}
     cheapest = {}
     for r in rows:
         h = headers[(r.source, r.page, r.table_idx)]
         if r.row_idx == 0 or not {"Codice", "Prezzo", "Descrizione"} <= set(h):
             continue
         code = r.cells[h.index("Codice")].strip()
-        text = r.cells[h.index("Prezzo")].replace(".", "").replace(",", ".").strip()
+        text = r.cells[h.index("Prezzo")].strip()
+        text = text.replace(",", "") if r.source in point else text.replace(".", "").replace(",", ".")
         key = str(int(code)) if code.isdigit() else code.lower()
         price = Decimal(0) if text == "" else Decimal(text)
         cheapest[key] = min(price, cheapest.get(key, price))
     ws = D.compare_pdf_price_lists(spark, tables, with_workbooks=False)
     assert {r.item_key: r.price for r in ws.collect()} == cheapest
+
+
+def test_decimal_marks_are_read_per_document(spark):
+    # Two made-up lists: one writes 4.20 and 1,300.50, the other 4,20 and 1.300,50.
+    rows = [
+        (doc, 1, 1, at, ["Codice", "Prezzo", "Descrizione"] if not at else [str(at), price, "x"])
+        for doc, prices in (("a.pdf", ["", "4.20", "1,300.50"]), ("b.pdf", ["", "4,20", "1.300,50"]))
+        for at, price in enumerate(prices)
+    ]
+    tables = spark.createDataFrame(rows, "source string, page int, table_idx int, row_idx long, cells array<string>")
+    found = sorted((r.source, r.item_cell, r.price_cell) for r in D.pdf_offer_rows(tables).collect())
+    assert found == [(d, i, p) for d in ("a.pdf", "b.pdf") for i, p in (("1", "4.20"), ("2", "1300.50"))]
+
+
+def test_document_without_any_page_row_is_at_zero_percent(spark):
+    pages = spark.createDataFrame([("d", None, 5, None)], PAGES)
+    assert [(r.n_pages, r.percent) for r in P.page_report(pages).collect()] == [(5, 0)]
+
+
+def test_hidden_and_odd_workbook_names(spark, tmp_path):
+    names = ["(2026) listino.xlsx", "_bozza.xlsx", ".nascosto.xlsx", "ok.xlsx"]
+    sheets = spark.createDataFrame([(n, 0, [n]) for n in names], "source string, row_idx long, cells array<string>")
+    for at, folder in enumerate([f"{tmp_path}/a", f"file:{tmp_path}/b", f"file://{tmp_path}/c"]):
+        assert WB.write_workbooks(sheets, folder).where("error is null").count() == 4
+        rows, errors = WB.read_workbooks(spark, folder)
+        assert sorted(r.cells[0] for r in rows.collect()) == sorted(names) and errors.count() == 0
+    (tmp_path / "_mine.xlsx").write_bytes(b"a made-up file with a hidden name")
+    assert WB.read_workbooks(spark, str(tmp_path))[1].count() == 1
