@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pricelens.plans import comparison as C
 from pricelens.plans import orders as O
+from pricelens.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -33,14 +34,6 @@ def test_scan_reads_only_needed_columns(spark, tables):
     assert "registered_at" not in registry_scan
 
 
-def test_wide_tables_are_spread_only_when_stored_in_few_splits(spark, tables, tmp_path):
-    from pricelens.sources.tables import read_table
-
-    cores = spark.sparkContext.defaultParallelism
-    small = read_table(spark, tables, "sheet_rows")
-    assert "RoundRobinPartitioning" in _plan(small)
-    many = tmp_path / "many"
-    small.repartition(cores * 2).write.parquet(str(many / "sheet_rows.parquet"))
-    big = read_table(spark, str(many), "sheet_rows")
-    assert "RoundRobinPartitioning" not in _plan(big)
-    assert big.count() == small.count()
+def test_tables_are_read_without_a_shuffle(spark, tables):
+    plan = _plan(read_table(spark, tables, "sheet_rows"))
+    assert "Exchange" not in plan
