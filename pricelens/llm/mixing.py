@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from ..operators.joins import broadcast_if_small
 from .batches import stored
 
-# Topic | regex over the text, the first that matches decides.  All others are "general".
-TOPICS = """
-legal | (?i)licen[cs]e|copyright|rights reserved|agreement|liability
-technical | (?i)password|https?://|\\b(?:error|server|token|code)\\b|\\d{1,3}(?:\\.\\d{1,3}){3}
-contact | [\\w.]+@[\\w.]+|\\+\\d[\\d ()-]{7,}
-tabular | (?: \\| .*){4}
-"""
-
-
-def topic_of(text: Column) -> Column:
-    """A coarse topic by the words and forms in a text."""
+# Topics by phrases and a regex over the lower-cased text; the first that matches decides.  All others are "general".
+TOPICS = {
+    "legal": (["license", "licence", "copyright", "rights reserved", "agreement", "liability"], None),
+    "technical": (
+        ["password", "http://", "https://"], r"\b(?:error|server|token|code)\b|\d(?:\.\d{1,3}){2}\.\d"
+    ),
+    "contact": ([], r"[\w.]@[\w.]|\+\d[\d ()-]{7}"),
+    "tabular": ([], r"(?: \| .*){4}"),
+}
+
+
+def topic_of(lowered: Column) -> Column:
+    """A coarse topic by the words and forms in a lower-cased text."""
     topic = F.lit("general")
-    for line in reversed(TOPICS.strip().splitlines()):
-        name, regex = line.split(" | ", 1)
-        topic = F.when(text.rlike(regex), name).otherwise(topic)
+    for name, (phrases, regex) in reversed(TOPICS.items()):
+        found = F.lit(False)
+        for phrase in phrases:
+            found |= lowered.contains(phrase)
+        topic = F.when(found | lowered.rlike(regex) if regex else found, name).otherwise(topic)
     return topic
 
 
@@ -68,12 +72,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     return cells
 
 
-def mix_documents(documents: DataFrame, rate: float = 0.7, power: float = 0.7) -> DataFrame:
+def mix_documents(
+    documents: DataFrame, rate: float = 0.7, power: float = 0.7, columns: list[str] | None = None
+) -> DataFrame:
     """Draw documents so that sources, languages and topics follow flattened shares.
 
     Uses ``doc_id, text, lang, source``.  The target of a source, language or
     topic is its share of all tokens raised to ``power``, which leaves less to the
-    largest ones.  Returns each row as the struct ``document``, with ``topic``,
+    largest ones.  Returns each row as the struct ``document`` (all its columns, or
+    those in ``columns``), with ``topic``,
     ``n_tokens`` (words), the ``weight`` of its cell, ``probability`` (``rate *
     weight``, at most 1), ``kept`` and ``row_weight``: by this, a kept document
     counts so that the kept ones meet the targets even where the probability is 1.
@@ -81,21 +88,25 @@ def mix_documents(documents: DataFrame, rate: float = 0.7, power: float = 0.7) -
     The draw depends on ``doc_id`` and text only.  Null sources and languages form
     groups of their own; texts without words are never kept.
     """
-    words = F.size(F.filter(F.split("text", r"[ \t\n\r]+"), lambda word: word != ""))
-    rows = documents.select(
-        F.struct(*documents.columns).alias("document"),
+    lowered = documents.select(
+        F.struct(*(columns or documents.columns)).alias("document"),
         F.coalesce("source", F.lit("")).alias("source"),
         F.coalesce("lang", F.lit("")).alias("lang"),
-        topic_of(F.coalesce("text", F.lit(""))).alias("topic"),
-        F.when(F.col("text").isNull(), 0).otherwise(words).cast("long").alias("n_tokens"),
+        F.lower(F.coalesce("text", F.lit(""))).alias("lowered"),
         (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)).alias("draw"),
     )
-    columns = ["source", "lang", "topic"]
-    cells = stored(rows.groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "mixing-cells")
-    weights = rake(cells, {column: stored(flattened_shares(cells, column, power), "targets") for column in columns})
+    words = F.array_remove(F.split("lowered", r"[ \t\n\r]+"), "")
+    rows = lowered.select(
+        "document", "source", "lang", topic_of(F.col("lowered")).alias("topic"),
+        F.size(words).cast("long").alias("n_tokens"), "draw",
+    )
+    rows = stored(rows, "described-documents")  # the texts are searched once, for the cells and for the draw
+    margins = ["source", "lang", "topic"]
+    cells = stored(rows.groupBy(*margins).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), "mixing-cells")
+    weights = rake(cells, {column: stored(flattened_shares(cells, column, power), "targets") for column in margins})
     weight = F.when(F.col("n_tokens") > 0, F.col("weight")).otherwise(0.0)
     return (
-        rows.join(broadcast_if_small(weights.drop("tokens")), columns, "left")
+        rows.join(broadcast_if_small(weights.drop("tokens")), margins, "left")
         .withColumn("weight", weight)
         .withColumn("probability", F.least(F.lit(1.0), rate * F.col("weight")))
         .withColumn("kept", F.col("draw") < F.col("probability"))

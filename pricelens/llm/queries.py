@@ -86,7 +86,7 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's sampling weight and whether it is drawn for a flatter mix of sources, languages and topics."""
-    mixed = mixing.mix_documents(_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang"))
+    mixed = mixing.mix_documents(_table(spark, tables_dir, "documents"), columns=["doc_id", "source", "lang"])
     return mixed.select(
         "document.doc_id", "document.source", "document.lang", "topic", "n_tokens", "weight", "probability", "kept",
         "row_weight",
