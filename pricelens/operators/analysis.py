@@ -44,14 +44,14 @@ def item_price_spread(offers: DataFrame) -> DataFrame:
     """Per item: offer and source counts, price range and mean, and the cheapest
     price from any source other than the winner's (the best alternative).
 
-    Everything comes from the per-(source, key) rows in one pass: a window per
-    key (one row per source) marks the winning source, the one with the
-    lowest price, then the lowest ``source_ord`` (the row tie-break never
-    crosses sources), and the aggregate that follows reuses its partitioning.
+    The winning source has the lowest price, then the lowest ``source_ord``
+    (the row tie-break never crosses sources).  It is found by an aggregate and
+    joined back to the per-(source, key) rows, so an item that every list has
+    is reduced before each shuffle and can be split in the join.
     """
     psk = per_source_key(offers)
-    per_key = Window.partitionBy("item_key")
-    marked = psk.withColumn("_win", F.min(F.struct("price", "source_ord", "source")).over(per_key))
+    winners = psk.groupBy("item_key").agg(F.min(F.struct("price", "source_ord", "source")).alias("_win"))
+    marked = psk.join(winners, "item_key")
     other = F.col("source") != F.col("_win.source")
     return (
         marked.groupBy("item_key")

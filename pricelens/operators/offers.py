@@ -160,6 +160,15 @@ def mapped_columns(
     return rows.distinct() if dedupe else rows
 
 
+def without_copies(mapped: DataFrame) -> DataFrame:
+    """Each physical row once, for reports that don't show descriptions.
+
+    Descriptions can be long, so the shuffle that removes copies leaves them
+    out: ``description_cell`` becomes null.
+    """
+    return mapped.drop("description_cell").distinct().withColumn("description_cell", F.lit(None).cast("string"))
+
+
 def union_offers(*offer_frames: DataFrame) -> DataFrame:
     """All offers of several lists in one relation; duplicates stay.
 
@@ -267,12 +276,16 @@ def best_offers(offers: DataFrame) -> DataFrame:
     the key's first appearance over all its offers.  Both are minima over
     structs, so repeated copies of a row do not change the answer and the
     aggregation runs in a partial and a final phase around one shuffle.
+
+    Rows without a price are no offers and are left out here: a filter before
+    the aggregation would evaluate the price rules a second time.
     """
+    priced = F.col("price").isNotNull()
     agg = offers.groupBy("item_key").agg(
-        F.min(F.struct("price", "source_ord", "row_idx", "item", "description", "source")).alias("w"),
-        F.min(F.struct("source_ord", "row_idx")).alias("f"),
+        F.min(F.when(priced, F.struct("price", "source_ord", "row_idx", "item", "description", "source"))).alias("w"),
+        F.min(F.when(priced, F.struct("source_ord", "row_idx"))).alias("f"),
     )
-    return agg.select(
+    return agg.where(F.col("w").isNotNull()).select(
         "item_key",
         "w.item", "w.description", "w.price", "w.source", "w.source_ord", "w.row_idx",
         F.col("f.source_ord").alias("first_source_ord"),

@@ -140,8 +140,7 @@ GROUP BY item_key, source_file""")
 
 
 def _offers_and_best(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    registry, sheet_rows = C.inputs(spark, tables_dir)
-    offers = O.normalized_offers(registry, sheet_rows)
+    offers = C.price_offers(spark, tables_dir)
     return offers, O.best_offers(offers)
 
 
@@ -152,67 +151,68 @@ def supplier_win_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: suppliers, price range and the best alternative supplier's price."""
-    return A.item_price_spread(C.normalized_offers(spark, tables_dir))
+    return A.item_price_spread(C.price_offers(spark, tables_dir))
 
 
 def items_listed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items that only one supplier offers."""
-    return A.items_listed_once(C.normalized_offers(spark, tables_dir))
+    return A.items_listed_once(C.price_offers(spark, tables_dir))
 
 
 def key_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that join differently written codes."""
-    registry, sheet_rows = C.inputs(spark, tables_dir)
-    accepted = O.offers_from_mapped(O.mapped_columns(registry, sheet_rows)).where(F.col("price").isNotNull())
-    return A.key_merge_report(accepted)
+    mapped = O.without_copies(O.mapped_columns(*C.inputs(spark, tables_dir), dedupe=False))
+    return A.key_merge_report(O.offers_from_mapped(mapped).where(F.col("price").isNotNull()))
 
 
 def description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items whose suppliers describe them differently."""
-    return A.description_conflicts(C.normalized_offers(spark, tables_dir))
+    return A.description_conflicts(C.repeated_offers(spark, tables_dir))
 
 
 def duplicate_offers_within_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items listed more than once in the same list."""
-    return A.duplicate_offers_within_list(C.normalized_offers(spark, tables_dir))
+    return A.duplicate_offers_within_list(C.price_offers(spark, tables_dir))
 
 
 def list_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable list: blank rows, rows without code, blank and rejected prices."""
     registry, sheet_rows = C.inputs(spark, tables_dir)
     layouts = O.source_layouts(registry, sheet_rows)
-    offers_all = O.offers_from_mapped(O.mapped_columns(registry, sheet_rows, layouts))
+    # Blank rows are told by whether there is a description, not by its text.
+    described = F.when(F.col("description_cell").isNotNull(), F.lit(""))
+    mapped = O.mapped_columns(registry, sheet_rows, layouts, dedupe=False).withColumn("description_cell", described)
+    offers_all = O.offers_from_mapped(mapped.distinct())
     return A.list_quality_report(layouts, offers_all)
 
 
 def zero_price_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items won at a price of zero or below."""
-    registry, sheet_rows = C.inputs(spark, tables_dir)
-    mapped = O.mapped_columns(registry, sheet_rows)
-    best = O.best_offers(O.offers_from_mapped(mapped).where(F.col("price").isNotNull()))
-    return A.zero_price_winners(best, mapped)
+    mapped = O.mapped_columns(*C.inputs(spark, tables_dir), dedupe=False)
+    return A.zero_price_winners(O.best_offers(O.offers_from_mapped(mapped)), mapped)
 
 
 def supplier_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: how far its prices sit above the best price."""
-    return A.supplier_price_index(*_offers_and_best(spark, tables_dir))
+    offers = C.repeated_offers(spark, tables_dir)
+    return A.supplier_price_index(offers, O.best_offers(offers))
 
 
 def single_supplier_basket_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current order priced at each single supplier."""
     return A.single_supplier_basket_cost(
-        C.normalized_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir)
+        C.repeated_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir)
     )
 
 
 def supplier_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes between successive lists of one supplier file name."""
-    return A.supplier_price_changes(C.normalized_offers(spark, tables_dir))
+    return A.supplier_price_changes(C.repeated_offers(spark, tables_dir))
 
 
 def order_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ordered item: the saving against the mean offer price."""
-    return A.order_savings(C.normalized_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir))
+    return A.order_savings(C.price_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir))
 
 
 def tied_best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,9 +227,9 @@ def supplier_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order line: sources offering the item and those close to its price."""
-    return A.order_coverage(C.normalized_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir))
+    return A.order_coverage(C.repeated_offers(spark, tables_dir), Ord.edited_worksheet(spark, tables_dir))
 
 
 def price_history_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item and supplier base name: the price in each successive list."""
-    return A.price_history(C.normalized_offers(spark, tables_dir))
+    return A.price_history(C.repeated_offers(spark, tables_dir))

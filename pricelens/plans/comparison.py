@@ -89,6 +89,17 @@ def normalized_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.normalized_offers(*inputs(spark, tables_dir))
 
 
+def price_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All accepted offers, each physical row once, without their descriptions (null)."""
+    mapped = O.without_copies(O.mapped_columns(*inputs(spark, tables_dir), dedupe=False))
+    return O.offers_from_mapped(mapped).where(F.col("price").isNotNull()).select(*O.OFFER_COLUMNS)
+
+
+def repeated_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All accepted offers with copies of rows left in, for minima and distinct values."""
+    return O.normalized_offers(*inputs(spark, tables_dir), dedupe=False)
+
+
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lists that cannot be read or mapped, and rows whose price does not parse."""
     return O.ingest_rejects(*inputs(spark, tables_dir))
@@ -100,8 +111,7 @@ def best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Copies of a row cannot change a minimum, so the offers are not
     de-duplicated first: that saves a full shuffle of the sheet rows.
     """
-    registry, sheet_rows = inputs(spark, tables_dir)
-    return O.best_offers(O.normalized_offers(registry, sheet_rows, dedupe=False))
+    return O.best_offers(O.offers_from_mapped(O.mapped_columns(*inputs(spark, tables_dir), dedupe=False)))
 
 
 def worksheet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +163,7 @@ def compare_price_lists(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def item_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw item cell with its shown item and comparison key."""
-    mapped = O.mapped_columns(*inputs(spark, tables_dir))
+    mapped = O.mapped_columns(*inputs(spark, tables_dir), dedupe=False).select("source", "row_idx", "item_cell").distinct()
     from ..functions import text as T
 
     return (
@@ -165,7 +175,7 @@ def item_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw price cell with the offer price it yields."""
-    mapped = O.mapped_columns(*inputs(spark, tables_dir))
+    mapped = O.mapped_columns(*inputs(spark, tables_dir), dedupe=False).select("source", "row_idx", "price_cell").distinct()
     from ..functions import text as T
 
     return (

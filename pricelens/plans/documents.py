@@ -134,6 +134,29 @@ def pdf_tables_to_workbooks(spark: SparkSession, tables_dir: str, out_dir: str |
     return written
 
 
+def _header_positions(tables: DataFrame, columns) -> DataFrame:
+    """Per table: the 1-based place of each name in its header row (``_p0``, ``_p1``, ...), 0 if absent."""
+    return tables.where(F.col("row_idx") == 0).select(
+        "source", "page", "table_idx",
+        *[F.array_position("cells", name).cast("int").alias(f"_p{i}") for i, name in enumerate(columns)],
+    )
+
+
+def tables_without_columns(tables: DataFrame, columns=PDF_COLUMNS) -> DataFrame:
+    """Tables that a comparison skips: ``source, page, table_idx`` and the ``missing`` column names."""
+    absent = F.array(*[F.when(F.col(f"_p{i}") == 0, F.lit(name)) for i, name in enumerate(columns)])
+    return (
+        _header_positions(tables, columns)
+        .select("source", "page", "table_idx", F.array_compact(absent).alias("missing"))
+        .where(F.size("missing") > 0)
+    )
+
+
+def pdf_table_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables of PDF price lists that lack a column the comparison needs."""
+    return tables_without_columns(_tables(spark, tables_dir))
+
+
 def pdf_offer_rows(tables: DataFrame, columns=PDF_COLUMNS, first_source_ord: int = 0) -> DataFrame:
     """Mapped rows of extracted tables, ready for the offer rules.
 
@@ -142,30 +165,14 @@ def pdf_offer_rows(tables: DataFrame, columns=PDF_COLUMNS, first_source_ord: int
     skipped.  Each document has its own decimal mark, the one that more of its
     prices show (a comma if neither does); the other mark groups thousands.
     Documents get ``source_ord`` values from ``first_source_ord`` on, in path
-    order.  ``row_idx`` orders a document's rows by page, table and row:
-    ``page * 2**32 + table_idx * 2**20 + row``, exact because a page holds far
-    fewer than 2**12 tables and a table far fewer than 2**20 rows.
+    order.  ``row_idx`` numbers all rows by document, page, table and row.
     """
-
-    item_col, price_col, description_col = columns
-    headers = tables.where(F.col("row_idx") == 0).select(
-        "source", "page", "table_idx",
-        *[F.array_position("cells", name).cast("int").alias(f"_p{i}") for i, name in enumerate(columns)],
-    ).where((F.col("_p0") > 0) & (F.col("_p1") > 0) & (F.col("_p2") > 0))
+    headers = _header_positions(tables, columns).where((F.col("_p0") > 0) & (F.col("_p1") > 0) & (F.col("_p2") > 0))
     docs = with_position(tables.select("source").distinct(), ["source"], name="_rank").select(
         "source", (F.col("_rank") - 1 + F.lit(first_source_ord)).cast("bigint").alias("source_ord")
     )
-    rows = (
-        tables.join(headers, ["source", "page", "table_idx"])
-        .where(F.col("row_idx") > 0)
-        .join(docs, "source")
-        .withColumn(
-            "_g",
-            F.col("page").cast("bigint") * F.lit(2**32)
-            + F.col("table_idx").cast("bigint") * F.lit(2**20)
-            + F.col("row_idx"),
-        )
-    )
+    rows = tables.join(headers, ["source", "page", "table_idx"]).where(F.col("row_idx") > 0).join(docs, "source")
+    rows = with_position(rows, ["source", "page", "table_idx", "row_idx"], name="_g")
     price_text = F.get("cells", F.col("_p1") - 1)
     shows = lambda regex: F.count(F.when(F.trim(price_text).rlike(regex), 1))
     marks = rows.groupBy("source").agg(

@@ -170,7 +170,7 @@ def convert_snapshot_dialect(spark: SparkSession, tables_dir: str, out_dir: str
     """Rewrite every loadable saved sheet in the shipped dialect, one output
     folder per input file, and return the rewritten price cells."""
     path = f"{_out(spark, 'convert_snapshot_dialect', out_dir)}/converted"
-    rows = resume_from_snapshot(spark, tables_dir)
+    rows, rejects = D.load_saved_sheets(_saved(spark, tables_dir))
     converted = rows.select(
         "path",
         F.col("row_no").alias("position"),
@@ -179,6 +179,10 @@ def convert_snapshot_dialect(spark: SparkSession, tables_dir: str, out_dir: str
         "quantity", "source_file",
     )
     D.write_ordered_csv(converted, path, D.SHIPPED, partition_by=("path",))
+    # A sheet without rows still gets a file, with the header alone.
+    empty = _saved(spark, tables_dir).select("path").subtract(rejects.select("path")).subtract(rows.select("path"))
+    header = empty.select("path", F.lit(D.SHIPPED.sep.join(D.HEADER)).alias("value"))
+    header.write.mode("append").partitionBy("path").text(path)
     back = (
         spark.read.schema("item string, description string, price_text string, quantity string, source_file string, path string")
         .options(**D._csv_options(D.SHIPPED))
