@@ -13,6 +13,7 @@ from ..operators import offers as O
 from ..operators import worksheet as W
 from ..session import new_output_dir
 from ..sources.tables import read_table
+from ..sources.workbooks import read_workbooks
 from . import reference_sql as R
 
 MAPPING_CHECK_SQL = R.with_ctes(R.MAPPED_CTES, """
@@ -134,7 +135,11 @@ def write_comparison(spark: SparkSession, tables_dir: str, out: str) -> tuple[Da
     executor never sends the job back to them.  Returns ``(worksheet,
     rejects)`` as written.  Every table is overwritten.
     """
-    registry, sheet_rows = inputs(spark, tables_dir)
+    return _write_comparison(*inputs(spark, tables_dir), out)
+
+
+def _write_comparison(registry: DataFrame, sheet_rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    spark = registry.sparkSession
     O.source_layouts(registry, sheet_rows).write.mode("overwrite").parquet(f"{out}/layouts")
     layouts = spark.read.parquet(f"{out}/layouts")
     offers_all = O.offers_from_mapped(O.mapped_columns(registry, sheet_rows, layouts, dedupe=False))
@@ -161,6 +166,24 @@ def compare_price_lists(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return write_comparison(spark, tables_dir, out)[0]
 
 
+def compare_workbooks(registry: DataFrame, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the workbooks in a folder and return the sorted worksheet.
+
+    ``registry`` names each workbook by its path and chooses its header row and
+    columns.  The decoded rows (``sheet_rows``), the files that cannot be read
+    (``unread_workbooks``) and the tables of ``compare_price_lists`` are
+    written under ``out_dir``.
+    """
+    spark = registry.sparkSession
+    out = (out_dir or new_output_dir(spark, "compare_workbooks")).rstrip("/")
+    plain = lambda path: F.regexp_replace(path, "^file:/+", "/")
+    rows, errors = read_workbooks(spark, folder)
+    rows.select(plain("path").alias("source"), "row_idx", "cells").write.mode("overwrite").parquet(f"{out}/sheet_rows")
+    errors.write.mode("overwrite").parquet(f"{out}/unread_workbooks")
+    sheet_rows = spark.read.parquet(f"{out}/sheet_rows")
+    return _write_comparison(registry.withColumn("source", plain("source")), sheet_rows, out)[0]
+
+
 def item_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw item cell with its shown item and comparison key."""
     mapped = O.mapped_columns(*inputs(spark, tables_dir), dedupe=False).select("source", "row_idx", "item_cell").distinct()

@@ -11,6 +11,7 @@ from pricelens.operators import analysis as A
 from pricelens.operators import approx
 from pricelens.operators import offers as O
 from pricelens.plans import analysis, comparison, documents, exports, registration
+from pricelens.sources.workbooks import write_workbooks
 
 OFFERS = "source string, source_ord long, row_idx long, item_key string, item string, description string, price decimal(18,6)"
 FIRST, SECOND, OTHER = "/1/a.xlsx", "/2/a.xlsx", "/b.xlsx"
@@ -103,6 +104,18 @@ def test_lists_are_added_to_stored_winners(spark, added_lists, tmp_path):
     assert {r.item_key: r.price for r in again.collect()} == expected
 
 
+def test_a_folder_of_workbooks_is_compared(spark, added_lists, tmp_path):
+    sheets = write_workbooks(spark.read.parquet(f"{added_lists}/sheet_rows.parquet"), f"{tmp_path}/in").collect()
+    (tmp_path / "in" / "bad.xlsx").write_bytes(b"a made-up corrupt file")
+    lists = [(s.path, i, 0, "c", "p", "d") for i, s in enumerate(sheets)]
+    registry = spark.createDataFrame(
+        lists, "source string, source_ord long, header_idx int, item_col string, price_col string, description_col string"
+    )
+    found = comparison.compare_workbooks(registry, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert {r.item_key: r.price for r in found.collect()} == {"x": 4, "y": 1, "z": 1}
+    assert spark.read.parquet(f"{tmp_path}/out/unread_workbooks").count() == 1
+
+
 def test_a_sheet_with_only_a_header_is_converted(spark, tmp_path):
     header = "Item,Description,Lowest Price\n"
     sheets = [("full.csv", header + "1,x,2.5\n"), ("empty.csv", header), ("bad.csv", "Item\n")]
