@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,16 +12,32 @@ from pyspark.sql.types import StructType
 from ..session import new_output_dir, ship_package
 
 
-def map_batches(df: DataFrame, build: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Replace each batch by the columns (name to values) that ``build`` returns for it."""
+def _parts(batch: pa.RecordBatch, size: int | None) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``size`` bytes; a larger row is a part by itself."""
+    if size is None or batch.num_rows < 2 or batch.nbytes <= size:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from _parts(batch.slice(0, half), size)
+        yield from _parts(batch.slice(half), size)
+
+
+def map_batches(
+    df: DataFrame, build: Callable[[pa.RecordBatch], dict], schema: str, size: int | None = None
+) -> DataFrame:
+    """Replace each batch by the columns (name to values) that ``build`` returns for it.
+
+    With ``size``, ``build`` gets at most that many bytes at a time, so that what it
+    holds doesn't grow with the length of the texts.
+    """
     ship_package(df.sparkSession)
     kinds = StructType.fromDDL(schema)
     arrow = to_arrow_schema(kinds)
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows:
-                columns = build(batch)
+            for part in _parts(batch, size) if batch.num_rows else ():
+                columns = build(part)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[field.name], type=field.type) for field in arrow], schema=arrow
                 )

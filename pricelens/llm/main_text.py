@@ -46,6 +46,7 @@ WORDS = dict.fromkeys(
     "notices pagination pager popup promo promotion related replies reply respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription tags toolbar widget".split(), -9
 ) | dict.fromkeys("article body content entry main post story text".split(), 3)
+SIZE = 1 << 22  # bytes of pages that are read at a time
 NEAR, SAME = 1.0, 1.5  # cost of parting neighbours, and neighbours of the same element
 
 
@@ -215,4 +216,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             "text": [main_text(page) if page else "" for page in pages],
         }
 
-    return map_batches(pages.select("page_id", "url", "html"), build, "page_id long, url string, text string")
+    return map_batches(pages.select("page_id", "url", "html"), build, "page_id long, url string, text string", SIZE)
