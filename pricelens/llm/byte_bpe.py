@@ -27,8 +27,12 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 CUT = re.compile(r"(?<=\S) (?=\S)")
 CACHE = 600_000  # stretches of text whose ids a worker keeps
 CELLS = 1 << 19  # leaves of the trees that are merged side by side
+SIZE = 1 << 20  # bytes of texts or ids that are worked on at a time
 NONE = np.iinfo(np.int64).max
 
+ENCODED = "doc_id long, ids array<int>"
+DECODED = "doc_id long, n_tokens long, ids_text string, decoded binary"
+
 
 class ByteBPE:
     """Encoder and decoder for a file of base64 tokens and their ranks."""
@@ -144,17 +148,32 @@ def codec(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
-def _groups(texts: list[str], chars: int = 1_000_000):
-    """Runs of texts of about ``chars`` characters, so that few are cut up at a time."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= chars:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+@cache
+def decimals(n: int) -> list[str]:
+    return [str(i) for i in range(n)]
+
+
+def _path(ranks: str | None) -> str:
+    return ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def _encoded(path: str, batch: pa.RecordBatch) -> dict:
+    ids = codec(path).encode(texts_of(batch))
+    ends = np.cumsum([0, *map(len, ids)])
+    flat = pa.array(np.concatenate(ids).view(np.int32))
+    return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)}
+
+
+def _decoded(path: str, batch: pa.RecordBatch) -> dict:
+    bpe = codec(path)
+    numbers = decimals(len(bpe.tokens))
+    rows = [row.values.to_pylist() if row.is_valid else [] for row in batch.column("ids")]
+    return {
+        "doc_id": batch.column("doc_id"),
+        "n_tokens": [len(row) for row in rows],
+        "ids_text": [" ".join(map(numbers.__getitem__, row)) for row in rows],
+        "decoded": [bpe.decode(row) for row in rows],
+    }
 
 
 def encode_documents(documents: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -164,16 +183,8 @@ def encode_documents(documents: DataFrame, ranks: str | None = None) -> DataFram
     ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.  There are no special
     tokens; their strings are ordinary text.  A null text has no ids.
     """
-    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-    def build(batch):
-        bpe = codec(path)
-        ids = [row for group in _groups(texts_of(batch)) for row in bpe.encode(group)]
-        ends = np.cumsum([0, *map(len, ids)])
-        flat = pa.array(np.concatenate(ids).view(np.int32))
-        return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)}
-
-    return map_batches(documents.select("doc_id", "text"), build, "doc_id long, ids array<int>")
+    path = _path(ranks)
+    return map_batches(documents.select("doc_id", "text"), lambda batch: _encoded(path, batch), ENCODED, SIZE)
 
 
 def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -182,24 +193,18 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     ``decoded`` holds the text's UTF-8 bytes, ``ids_text`` the decimal ids
     joined by a space.  Null ids count as none.
     """
-    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = _path(ranks)
+    return map_batches(encoded.select("doc_id", "ids"), lambda batch: _decoded(path, batch), DECODED, SIZE)
 
-    def build(batch):
-        bpe = codec(path)
-        numbers = decimals(len(bpe.tokens))
-        rows = [row.values.to_pylist() if row.is_valid else [] for row in batch.column("ids")]
-        return {
-            "doc_id": batch.column("doc_id"),
-            "n_tokens": [len(row) for row in rows],
-            "ids_text": [" ".join(map(numbers.__getitem__, row)) for row in rows],
-            "decoded": [bpe.decode(row) for row in rows],
-        }
 
-    return map_batches(
-        encoded.select("doc_id", "ids"), build, "doc_id long, n_tokens long, ids_text string, decoded binary"
-    )
+def encode_and_decode(documents: DataFrame, ranks: str | None = None) -> DataFrame:
+    """What ``decode_documents`` returns for the ids of ``encode_documents``, in one pass.
+
+    The ids don't leave the Python worker in between, so each task needs one worker, not two.
+    """
+    path = _path(ranks)
 
+    def build(batch):
+        return _decoded(path, pa.RecordBatch.from_pydict(_encoded(path, batch)))
 
-@cache
-def decimals(n: int) -> list[str]:
-    return [str(i) for i in range(n)]
+    return map_batches(documents.select("doc_id", "text"), build, DECODED, SIZE)

@@ -78,7 +78,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and digests of every document's byte-level tokens, and of the text decoded from them."""
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(_table(spark, tables_dir, "documents")))
+    decoded = byte_bpe.encode_and_decode(_table(spark, tables_dir, "documents"))
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids_text", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
