@@ -103,11 +103,16 @@ ANCHOR_TOLERANCE = 4.0
 
 
 def _words_with_lines(words: DataFrame) -> DataFrame:
-    """Distinct words with the line number they belong to on their page."""
+    """Distinct words with the line number they belong to on their page.
+
+    The words are shuffled once, by page; removing copies and all windows over
+    pages, lines and tables keep that partitioning.
+    """
     w = Window.partitionBy("source", "page").orderBy("top", "bottom", "x0", "x1", "text")
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        words.dropDuplicates()
+        words.repartition("source", "page")
+        .dropDuplicates()
         .withColumn("_reach", F.max("bottom").over(prior))
         .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("top") > F.col("_reach")), 1).otherwise(0))
         .withColumn("line_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
@@ -115,30 +120,29 @@ def _words_with_lines(words: DataFrame) -> DataFrame:
     )
 
 
-def table_blocks(lines: DataFrame) -> DataFrame:
-    """Split the lines of each page into blocks at vertical gaps.
+def _words_in_tables(placed: DataFrame) -> DataFrame:
+    """The words that lie in tables, with ``table_idx`` and ``row_idx``.
 
     A gap larger than the height of the lines on either side starts a new
     block (row spacing inside a table is tighter than a text line).  Blocks
     of two or more lines are tables; ``table_idx`` numbers them from 1 on
     each page and ``row_idx`` numbers their lines from 0.
     """
-    w = Window.partitionBy("source", "page").orderBy("line_no")
-    gap = F.col("top") - F.lag("bottom").over(w)
-    height = F.greatest(F.col("bottom") - F.col("top"), F.lag(F.col("bottom") - F.col("top")).over(w))
-    blocks = lines.withColumn("_brk", F.when(gap.isNull() | (gap > height), 1).otherwise(0)).withColumn(
-        "block", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    sizes = blocks.groupBy("source", "page", "block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first")
-    )
-    tables = sizes.where(F.col("_n") >= 2).withColumn(
-        "table_idx", F.dense_rank().over(Window.partitionBy("source", "page").orderBy("block")).cast("int")
-    )
-    return blocks.join(tables, ["source", "page", "block"]).select(
-        "source", "page", "line_no", "block", "table_idx",
-        (F.col("line_no") - F.col("_first")).cast("bigint").alias("row_idx"),
-        (F.col("line_no") == F.col("_first")).alias("is_header"),
+    lines = Window.partitionBy("source", "page").orderBy("line_no")
+    this, above = lines.rangeBetween(0, 0), lines.rangeBetween(-1, -1)
+    top, bottom = F.min("top").over(this), F.max("bottom").over(this)
+    top_above, bottom_above = F.min("top").over(above), F.max("bottom").over(above)
+    gap = top - bottom_above
+    starts = gap.isNull() | (gap > F.greatest(bottom - top, bottom_above - top_above))
+    first = F.max(F.when(F.col("_starts"), F.col("line_no"))).over(lines.rangeBetween(Window.unboundedPreceding, 0))
+    return (
+        placed.withColumn("_starts", starts)
+        .withColumn("_first", first)
+        .withColumn("_last", F.max("line_no").over(Window.partitionBy("source", "page", "_first")))
+        .where(F.col("_last") > F.col("_first"))
+        .withColumn("table_idx", F.dense_rank().over(Window.partitionBy("source", "page").orderBy("_first")).cast("int"))
+        .withColumn("row_idx", (F.col("line_no") - F.col("_first")).cast("bigint"))
+        .drop("_starts", "_first", "_last")
     )
 
 
@@ -154,25 +158,17 @@ def extract_tables(pages: DataFrame, words: DataFrame) -> DataFrame:
     row 0.  Pages whose extraction failed give no rows.
     """
     readable = pages.where(F.col("error").isNull() & F.col("page").isNotNull()).select("source", "page").distinct()
-    placed = _words_with_lines(words.join(readable, ["source", "page"], "left_semi"))
-    lines = placed.groupBy("source", "page", "line_no").agg(F.min("top").alias("top"), F.max("bottom").alias("bottom"))
-    blocks = table_blocks(lines)
-    tw = placed.join(blocks, ["source", "page", "line_no"])
-    # Header cells: header words merged across small gaps; their left edges are the column anchors.
-    hw = Window.partitionBy("source", "page", "table_idx").orderBy("x0", "x1", "text")
-    header = (
-        tw.where("is_header")
-        .withColumn("_gap", F.col("x0") - F.lag("x1").over(hw))
-        .withColumn("_cell", F.sum(F.when(F.col("_gap").isNull() | (F.col("_gap") > HEADER_WORD_GAP), 1).otherwise(0)).over(
-            hw.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("source", "page", "table_idx", "_cell")
-        .agg(F.min("x0").alias("anchor"))
-        .groupBy("source", "page", "table_idx")
-        .agg(F.sort_array(F.collect_list("anchor")).alias("anchors"))
-    )
-    cols = tw.join(header, ["source", "page", "table_idx"]).withColumn(
-        "col",
-        F.greatest(F.size(F.filter("anchors", lambda a: a <= F.col("x0") + ANCHOR_TOLERANCE)), F.lit(1)),
+    placed = _words_in_tables(_words_with_lines(words.join(readable, ["source", "page"], "left_semi")))
+    # Header words that begin a cell are the column anchors.
+    table = Window.partitionBy("source", "page", "table_idx")
+    gap = F.col("x0") - F.lag("x1").over(table.orderBy("row_idx", "x0", "x1", "text"))
+    begins = (F.col("row_idx") == 0) & (gap.isNull() | (gap > HEADER_WORD_GAP))
+    cols = (
+        placed.withColumn("_anchor", F.when(begins, F.col("x0")))
+        .withColumn("anchors", F.sort_array(F.collect_list("_anchor").over(table)))
+        .withColumn(
+            "col", F.greatest(F.size(F.filter("anchors", lambda a: a <= F.col("x0") + ANCHOR_TOLERANCE)), F.lit(1))
+        )
     )
     cells = cols.groupBy("source", "page", "table_idx", "row_idx", "col").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("x0", "x1", "text"))), lambda s: s["text"]), " ").alias("text"),

@@ -106,6 +106,14 @@ def _tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_tables(_pages(spark, tables_dir), read_table(spark, tables_dir, "page_words"))
 
 
+def _written_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extracted tables, written once for jobs that read them several times."""
+    tables = _tables(spark, tables_dir)
+    folder = new_output_dir(spark, "pdf_tables")
+    tables.write.parquet(folder)
+    return spark.read.schema(tables.schema).parquet(folder)
+
+
 def extract_pdf_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tables of every readable page, as rows of cells (header row first)."""
     return _tables(spark, tables_dir)
@@ -113,7 +121,7 @@ def extract_pdf_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stack_pdf_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's tables stacked into one sheet, in page order."""
-    return P.stack_tables(_tables(spark, tables_dir))
+    return P.stack_tables(_written_tables(spark, tables_dir))
 
 
 def pdf_extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +208,8 @@ def compare_pdf_price_lists(spark: SparkSession, tables_dir: str, with_workbooks
 
     registry = read_table(spark, tables_dir, "list_registry")
     top = registry.agg(F.max("source_ord")).first()[0] if with_workbooks else None
-    pdf_rows = pdf_offer_rows(_tables(spark, tables_dir), first_source_ord=(int(top) + 1) if top is not None else 0)
+    tables = _written_tables(spark, tables_dir)
+    pdf_rows = pdf_offer_rows(tables, first_source_ord=(int(top) + 1) if top is not None else 0)
     offers = O.offers_from_mapped(pdf_rows)
     if with_workbooks:
         sheet_rows = read_table(spark, tables_dir, "sheet_rows")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pricelens.plans import comparison as C
+from pricelens.plans import documents
 from pricelens.plans import orders as O
 from pricelens.sources.tables import read_table
 
@@ -37,3 +40,9 @@ def test_scan_reads_only_needed_columns(spark, tables):
 def test_tables_are_read_without_a_shuffle(spark, tables):
     plan = _plan(read_table(spark, tables, "sheet_rows"))
     assert "Exchange" not in plan
+
+
+def test_pdf_tables_take_one_scan_and_one_shuffle_of_the_words(spark, tables):
+    plan = _plan(documents.extract_pdf_tables(spark, tables))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bx0#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # the words, and the list of readable pages
