@@ -201,24 +201,16 @@ def convert_snapshot_dialect(spark: SparkSession, tables_dir: str, out_dir: str
 def snapshot_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the edited worksheet in both dialects and load it back.
 
-    Each file is read by the same rules as saved order sheets: its text is
-    split into records, the header checked, prices parsed in the dialect.
+    Prices and quantities are read by the rules of saved order sheets, each in
+    its dialect.
     """
     out = _out(spark, "snapshot_roundtrip", out_dir)
     edited = Ord.edited_worksheet(spark, tables_dir)
     loaded = []
     for name, dialect in (("default", D.DEFAULT), ("shipped", D.SHIPPED)):
-        path = f"{out}/{name}"
-        save_snapshot_to(edited, path, dialect)
-        rows, _ = D.read_snapshot_files(spark, path, dialect)
-        loaded.append(rows.withColumn("dialect", F.lit(name)))
-    both = loaded[0].unionByName(loaded[1])
-    ranked = with_position(both, ["dialect", "path", "row_no"], name="_g")
-    first = ranked.groupBy("dialect").agg(F.min("_g").alias("_g0"))
-    return ranked.join(F.broadcast(first), "dialect").select(
-        "dialect", (F.col("_g") - F.col("_g0") + 1).cast("bigint").alias("row_no"),
-        "item", "description", "price", "price_raw", "quantity", "source_file",
-    )
+        save_snapshot_to(edited, f"{out}/{name}", dialect)
+        loaded.append(D.read_snapshot(spark, f"{out}/{name}", dialect).select(F.lit(name).alias("dialect"), "*"))
+    return loaded[0].unionByName(loaded[1])
 
 
 def order_session(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
