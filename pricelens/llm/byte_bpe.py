@@ -167,7 +167,7 @@ def _encoded(path: str, batch: pa.RecordBatch) -> dict:
 def _decoded(path: str, batch: pa.RecordBatch) -> dict:
     bpe = codec(path)
     numbers = decimals(len(bpe.tokens))
-    rows = [row.values.to_pylist() if row.is_valid else [] for row in batch.column("ids")]
+    rows = [row.values.to_numpy().tolist() if row.is_valid else [] for row in batch.column("ids")]
     return {
         "doc_id": batch.column("doc_id"),
         "n_tokens": [len(row) for row in rows],
