@@ -1,10 +1,11 @@
 """Quality rules for documents from how a public tokenizer splits them.
 
 Ordinary text of a language has a typical number of characters per token, few
-tokens that stand for single bytes, and varied tokens.  The bands for these
-figures come from all documents of a language.  A document outside a band of
-its language is rejected, and so is one that fails a basic rule: too few words,
-or too many words in repeated five-word windows.
+tokens that stand for single bytes, and varied tokens.  Since the figures change
+with the length of a text, their bands come from all documents of a language and
+of similar length.  A document outside one of its bands is rejected, and so is
+one that fails a basic rule: too few words, or too many words in repeated
+five-word windows.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from .words import window_hashes, word_hashes
 WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 CACHE = 800_000  # words whose token ids a worker keeps
-# How many times the distance from the median to the 5th or 95th percentile a figure may lie from the median.
-REACH = 4.0
+# How many times the distance from the median to the 84th percentile a figure may lie from the median.  Junk has fewer
+# characters per token and less varied tokens, so it hardly moves that distance.
+REACH = 3.5
+FEW = 5  # with so many documents of a language and length, that distance counts twice, as it is uncertain
 FIGURES = ("chars_per_token", "byte_share", "token_variety")
-FLOOR = {"chars_per_token": 0.25, "byte_share": 0.05, "token_variety": 0.12}  # least distance of a band's ends
+FLOOR = {"chars_per_token": 0.03, "byte_share": 0.01, "token_variety": 0.01}  # least such distance
+RARE = 2.5  # byte tokens that the distance allows for in any text: a single emoji takes up to four
 
 
 class Fertility(dict):
@@ -99,17 +103,18 @@ def measure_documents(documents: DataFrame, model: str | None = None) -> DataFra
 
 
 def _bands(measured: DataFrame) -> DataFrame:
-    """Lowest and highest accepted figures per language."""
-    spread = [F.percentile_approx(name, [0.05, 0.5, 0.95], 2000).alias(name) for name in FIGURES]
-    bands = measured.where("not base_failed").groupBy("lang").agg(*spread)
+    """Lowest and highest accepted figures per language and length class."""
+    spread = [F.percentile_approx(name, [0.5, 0.84], 2000).alias(name) for name in FIGURES]
+    bands = measured.where("not base_failed").groupBy("lang", "length_class").agg(F.count("*").alias("n"), *spread)
     ends = []
     for name in FIGURES:
-        low, middle, high = (F.col(name)[i] for i in range(3))
-        ends += [
-            (middle - REACH * F.greatest(middle - low, F.lit(FLOOR[name]))).alias(f"{name}_low"),
-            (middle + REACH * F.greatest(high - middle, F.lit(FLOOR[name]))).alias(f"{name}_high"),
-        ]
-    return bands.select("lang", *ends)
+        middle, high = F.col(name)[0], F.col(name)[1]
+        least = F.lit(FLOOR[name])
+        if name == "byte_share":
+            least = F.greatest(least, RARE / F.pow(F.lit(2.0), F.col("length_class") / 2))
+        reach = REACH * (1 + FEW / F.col("n")) * F.greatest(high - middle, least)
+        ends += [(middle - reach).alias(f"{name}_low"), (middle + reach).alias(f"{name}_high")]
+    return bands.select("lang", "length_class", *ends)
 
 
 def apply_quality_rules(documents: DataFrame, model: str | None = None) -> DataFrame:
@@ -121,9 +126,11 @@ def apply_quality_rules(documents: DataFrame, model: str | None = None) -> DataF
     text has none and fails.  Documents without a language form one of their own.
     """
     failed = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
+    # Two classes for each doubling of the number of tokens.
+    length_class = F.floor(2 * F.log2(F.col("word_chars") / F.col("chars_per_token")) + 1e-9)
     measured = stored(
         measure_documents(documents, model).withColumn("base_failed", F.expr(failed))
-        .withColumn("lang", F.coalesce("lang", F.lit(""))),
+        .withColumn("lang", F.coalesce("lang", F.lit(""))).withColumn("length_class", length_class),
         "fertility",
     )
     within = F.lit(True)
@@ -131,7 +138,7 @@ def apply_quality_rules(documents: DataFrame, model: str | None = None) -> DataF
         within &= F.coalesce(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.lit(True))
     bands = broadcast_if_small(stored(_bands(measured), "fertility-bands"))
     return (
-        measured.join(bands, "lang", "left")
+        measured.join(bands, ["lang", "length_class"], "left")
         .withColumn("kept", ~F.col("base_failed") & within)
-        .select(*measured.columns, "kept")
+        .select(*measured.drop("length_class").columns, "kept")
     )
