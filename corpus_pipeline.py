@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.batches import stored
 from pricelens.llm.byte_bpe import encode_documents
 from pricelens.llm.fertility import apply_quality_rules
-from pricelens.llm.mixing import mix_documents
+from pricelens.llm.mixing import mixed_documents
 from pricelens.llm.near_duplicates import near_duplicate_groups
 from pricelens.llm.secrets import redact_secrets
 from pricelens.operators.joins import broadcast_if_small
@@ -54,8 +54,11 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that no source, language or topic outweighs the others by its size alone."""
-    return mix_documents(docs).where("kept").select("document.*")
+    """Draw documents so that no source, language or topic outweighs the others by its size alone.
+
+    Documents of rare ones may come more than once.
+    """
+    return mixed_documents(docs)
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -84,6 +84,8 @@ def mix_documents(
     ``n_tokens`` (words), the ``weight`` of its cell, ``probability`` (``rate *
     weight``, at most 1), ``kept`` and ``row_weight``: by this, a kept document
     counts so that the kept ones meet the targets even where the probability is 1.
+    ``copies`` says how often to take it where all rows must count the same: on
+    average ``rate * weight`` times, and at least once if it is kept.
 
     The draw depends on ``doc_id`` and text only.  Null sources and languages form
     groups of their own; texts without words are never kept.
@@ -111,5 +113,12 @@ def mix_documents(
         .withColumn("probability", F.least(F.lit(1.0), rate * F.col("weight")))
         .withColumn("kept", F.col("draw") < F.col("probability"))
         .withColumn("row_weight", F.when(F.col("kept"), F.col("weight") / F.col("probability")).otherwise(0.0))
+        .withColumn("copies", F.coalesce(F.ceil(rate * F.col("weight") - F.col("draw")), F.lit(0)).cast("int"))
         .drop("draw", "source", "lang")
     )
+
+
+def mixed_documents(documents: DataFrame, rate: float = 0.7, power: float = 0.7) -> DataFrame:
+    """The documents drawn by ``mix_documents``, each as often as its ``copies`` say, so that their tokens meet the targets."""
+    mixed = mix_documents(documents, rate, power).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
