@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame
 
 from .batches import map_batches
 
-# Comments, elements whose content is no text, and tags with their attributes.
+# Comments, elements whose content is no text, and tags with their attributes.  Scripts and the like reach to the end of
+# the page if nothing ends them, as in browsers; a drawing or a list of options without an end tag skips nothing.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|head|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(script|style|noscript|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(template|svg|math|object|select)\b[^>]*(?<!/)>.*?</\2\s*>"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[!?][^>]*>",
     re.I | re.S,
 )
 INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math object q ruby rp rt s samp "
+    "small span strike strong sub sup svg time tt u var wbr".split()
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that close an open one of the same group.
@@ -98,14 +100,14 @@ def page_blocks(page: str) -> list[Block]:
     for match in MARKUP.finditer(page):
         add(page[at : match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match[4] or "").lower()
         if tag == "a":
-            links = 0 if match[2] else 1
+            links = 0 if match[3] else 1
         if tag == "br":
             add(" ")
         if not tag or tag in INLINE or tag == "br":
             continue
-        if match[2]:
+        if match[3]:
             if any(tag == name for name, _, _ in open_elements):
                 while open_elements.pop()[0] != tag:
                     pass
@@ -115,7 +117,7 @@ def page_blocks(page: str) -> list[Block]:
                 open_elements.pop()
             if tag not in EMPTY:
                 number += 1
-                open_elements.append((tag, number, _hint(tag, match[4], open_elements[-1][2])))
+                open_elements.append((tag, number, _hint(tag, match[5], open_elements[-1][2])))
         links = 0
         if block.finish():
             blocks.append(block)
