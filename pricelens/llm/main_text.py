@@ -34,8 +34,8 @@ INLINE = set(
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that close an open one of the same group.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
-NAMES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 # What elements and words in their class, id or role say: below 0 boilerplate, above 0 content.
 ELEMENTS = {
@@ -48,6 +48,11 @@ WORDS = dict.fromkeys(
     "notices pagination pager popup promo promotion related replies reply respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription tags toolbar widget".split(), -9
 ) | dict.fromkeys("article body content entry main post story text".split(), 3)
+# Words that say where a part of a page is, not what.  "site-footer" is a footer, but "has-sidebar" is no sidebar.
+PLACES = set(
+    "area bar block bottom box container global group inner item items left list page primary right secondary section "
+    "site top wrap wrapper".split()
+)
 SIZE = 1 << 22  # bytes of pages that are read at a time
 NEAR, SAME = 1.0, 1.5  # cost of parting neighbours, and neighbours of the same element
 
@@ -70,22 +75,41 @@ class Block:
         return self.hint + min(2.0, len(self.text) / 100) - 4 * links - 0.5
 
 
-def _hint(tag: str, attributes: str, above: float) -> float:
-    """The hint for what lies in an element; signs of boilerplate outweigh those of content around them."""
+def _named(names: str) -> list[int]:
+    """What the names in a class, id or role say; one with other words than those above says nothing."""
+    values = []
+    for name in names.split():
+        words = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())) - PLACES
+        if words and words <= WORDS.keys():
+            values.append(min(map(WORDS.__getitem__, words)))
+    return values
+
+
+def _hint(tag: str, attributes: str, above: float, outermost: bool, named: bool) -> float:
+    """The hint for what lies in an element; signs of boilerplate outweigh those of content around them.
+
+    The names of a page's body, its main element and its ``outermost`` articles
+    tell of the page's layout or topic, so they are no signs of boilerplate.
+    """
     own = float(ELEMENTS.get(tag, 0))
     if tag == "header" and above > 0:
         own = 0.0  # the heading of an article
-    if attributes:
-        words = {w for groups in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
-        values = [WORDS[w] for w in words & WORDS.keys()]
+    if attributes and tag not in ("html", "body"):
+        given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTES.finditer(attributes)}
+        values = _named(" ".join(given.get(k, "") for k in ("class", "id", "role", "aria-label"))) if named else []
+        if tag == "main" or tag == "article" and outermost:
+            values = [value for value in values if value > 0]
         own = min([own, *values]) if min(values, default=0) < 0 else own + max(values, default=0)
-        if HIDDEN.search(attributes):
+        if "hidden" in given or given.get("aria-hidden", "").lower() == "true" or NO_DISPLAY.search(given.get("style", "")):
             own = -9.0
     return min(above, own) if above <= -5 or own <= -5 else min(6.0, above + own)
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order; unclosed and stray tags are tolerated."""
+def page_blocks(page: str, named: bool = True) -> list[Block]:
+    """The page's blocks of text in order; unclosed and stray tags are tolerated.
+
+    Without ``named``, classes, ids and roles say nothing about the blocks.
+    """
     blocks: list[Block] = []
     open_elements = [("", 0, 0.0)]  # tag, number, hint
     number = links = at = 0
@@ -117,7 +141,8 @@ def page_blocks(page: str) -> list[Block]:
                 open_elements.pop()
             if tag not in EMPTY:
                 number += 1
-                open_elements.append((tag, number, _hint(tag, match[5], open_elements[-1][2])))
+                outermost = tag == "article" and all(name != tag for name, _, _ in open_elements)
+                open_elements.append((tag, number, _hint(tag, match[5], open_elements[-1][2], outermost, named)))
         links = 0
         if block.finish():
             blocks.append(block)
@@ -190,8 +215,16 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
 
 
 def main_text(page: str) -> str:
-    """The main text of one page; blocks are joined by a space."""
-    blocks = page_blocks(page)
+    """The main text of one page; blocks are joined by a space.
+
+    Where names leave no content at all, they don't tell the parts of the page
+    apart, so it is divided without them.
+    """
+    return _content(page_blocks(page)) or _content(page_blocks(page, named=False))
+
+
+def _content(blocks: list[Block]) -> str:
+    """The text of the blocks that the minimum cut keeps."""
     last: dict[int, int] = {}
     edges = []
     for at, block in enumerate(blocks):
