@@ -66,10 +66,16 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     integer inner product.  Ties go to the smaller ``vec_id``.  Vectors that are
     null or hold a null or non-finite component take no part; shorter ones
     count as filled up with zeros.  Scores must fit 64 bits.  A row is not its
-    own result; rows with the same id count as the same row.
+    own result; rows with the same id count as one, which has the largest of
+    their vectors that can take part.
     """
-    vectors = vectors.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query")).where(
-        "vec_id is not null"
+    # Copies would take the places of other vectors in the blocks' best and in the counts below.
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN is above all numbers
+    vectors = stored(
+        vectors.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query"))
+        .where(F.col("vec_id").isNotNull() & usable)
+        .groupBy("vec_id").agg(F.max("embedding").alias("embedding"), F.max("is_query").alias("is_query")),
+        "vectors",
     )
     # Any pivots give exact results, so a few drawn rows are enough.
     drawn = vectors.where("embedding is not null").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("embedding")
@@ -144,6 +150,6 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
         return dict(zip(("query_id", "vec_id", "score"), (np.concatenate([np.zeros(0, np.int64), *c]) for c in columns)))
 
     pairs = queries.join(blocks.drop("distances"), "cell").select("ids", "rows", "query_ids", "query_rows")
-    found = map_batches(pairs, solve, "query_id long, vec_id long, score long").distinct()
+    found = map_batches(pairs, solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
