@@ -3,6 +3,7 @@
 A text is reduced to its words, so punctuation and line breaks inside a notice
 don't matter.  Each licence below gives three rules: its identifier after
 "SPDX-License-Identifier", a grant ("licensed under ..."), and its bare name.
+Names without a version have rules of a lower priority.
 A rule's regex runs only on texts that hold its keyword.  Where detections
 overlap, one that lies inside another of the same or a higher priority goes.
 The phrases are basic rules that always stay.
@@ -37,22 +38,6 @@ BSL-1.0 | boost | boost software licen[cs]e(?:(?: version| v)? 1(?: 0)?)?
 BUSL-1.1 | business source | business source licen[cs]e(?:(?: version| v)? 1 1)?
 CC0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?
 CC0-1.0 | creative commons zero | creative commons zero(?: v?1 0)?(?: universal)?
-CC-BY-2.0 | cc by | cc by 2 0
-CC-BY-3.0 | cc by | cc by 3 0
-CC-BY-4.0 | cc by | cc by 4 0
-CC-BY-4.0 | creative commons | creative commons attribution 4 0(?: international)?
-CC-BY-NC-3.0 | cc by nc | cc by nc 3 0
-CC-BY-NC-4.0 | cc by nc | cc by nc 4 0
-CC-BY-NC-4.0 | creative commons | creative commons attribution non ?commercial 4 0(?: international)?
-CC-BY-NC-ND-4.0 | cc by nc nd | cc by nc nd 4 0
-CC-BY-NC-ND-4.0 | creative commons | creative commons attribution non ?commercial no ?deriv(?:ative)?s 4 0(?: international)?
-CC-BY-NC-SA-4.0 | cc by nc sa | cc by nc sa 4 0
-CC-BY-NC-SA-4.0 | creative commons | creative commons attribution non ?commercial share ?alike 4 0(?: international)?
-CC-BY-ND-4.0 | cc by nd | cc by nd 4 0
-CC-BY-ND-4.0 | creative commons | creative commons attribution no ?deriv(?:ative)?s 4 0(?: international)?
-CC-BY-SA-3.0 | cc by sa | cc by sa 3 0
-CC-BY-SA-4.0 | cc by sa | cc by sa 4 0
-CC-BY-SA-4.0 | creative commons | creative commons attribution share ?alike 4 0(?: international)?
 CDDL-1.0 | cddl | cddl(?:(?: version| v)? 1(?: 0)?)?
 CDDL-1.0 | common development | common development and distribution licen[cs]e(?:(?: version| v)? 1(?: 0)?)?
 CECILL-2.1 | cecill | cecill(?: free software)?(?: licen[cs]e)?(?:(?: version| v)? 2(?: 1)?)?
@@ -66,14 +51,14 @@ EUPL-1.2 | european union public | european union public licen[cs]e(?:(?: versio
 GFDL-1.3 | free documentation | (?:gnu )?free documentation licen[cs]e(?:(?: version| v)? 1(?: [123])?)?
 GPL-1.0 | general public | (?:gnu )?general public licen[cs]e(?: version| v)? 1(?: 0)?
 GPL-2.0 | general public | (?:gnu )?general public licen[cs]e(?: version| v)? 2(?: 0)?
-GPL-2.0 | gpl | (?:gnu )?gpl ?v?2(?: 0)?
+GPL-2.0 | gpl | (?:gnu )?gpl(?: version)? ?v?2(?: 0)?
 GPL-3.0 | general public | (?:gnu )?general public licen[cs]e(?: version| v)? 3(?: 0)?
-GPL-3.0 | gpl | (?:gnu )?gpl ?v?3(?: 0)?
+GPL-3.0 | gpl | (?:gnu )?gpl(?: version)? ?v?3(?: 0)?
 ISC | isc | isc licen[cs]e
 LGPL-2.1 | lesser general | (?:gnu )?lesser general public licen[cs]e(?: version| v)? 2(?: 1)?
-LGPL-2.1 | lgpl | lgpl ?v?2(?: 1)?
+LGPL-2.1 | lgpl | (?:gnu )?lgpl(?: version)? ?v?2(?: 1)?
 LGPL-3.0 | lesser general | (?:gnu )?lesser general public licen[cs]e(?: version| v)? 3(?: 0)?
-LGPL-3.0 | lgpl | lgpl ?v?3(?: 0)?
+LGPL-3.0 | lgpl | (?:gnu )?lgpl(?: version)? ?v?3(?: 0)?
 LPPL-1.3c | latex project | latex project public licen[cs]e(?:(?: version| v)? 1 3c?)?
 MIT | mit | mit licen[cs]e|mit x11 licen[cs]e|expat licen[cs]e
 MIT-0 | mit | mit no attribution(?: licen[cs]e)?
@@ -102,6 +87,30 @@ Zlib | zlib | zlib(?: libpng)? licen[cs]e
 ZPL-2.1 | zope | zope public licen[cs]e(?:(?: version| v)? 2(?: 1)?)?
 """
 
+# label | keyword | regex: licences named without a version or variant; any detection above that contains one replaces it
+FAMILIES = """
+afl | academic free | academic free licen[cs]e
+agpl | affero | (?:gnu )?affero general public licen[cs]e
+apache | apache | apache(?: software)? licen[cs]e
+artistic | artistic | artistic licen[cs]e
+bsd | bsd | bsd(?: style)? licen[cs]e
+creative-commons | creative commons | creative commons(?: public)? licen[cs]e
+epl | eclipse public | eclipse public licen[cs]e
+gpl | general public | (?:gnu )?general public licen[cs]e
+gpl | gpl | (?:gnu )?gpl
+lgpl | lesser general | (?:gnu )?lesser general public licen[cs]e
+lgpl | lgpl | (?:gnu )?lgpl
+mpl | mozilla | mozilla public licen[cs]e
+"""
+
+# The terms of Creative Commons licences, as in their identifiers and as words.
+CC_TERMS = {
+    "by": "attribution", "by nc": "attribution non ?commercial", "by sa": "attribution share ?alike",
+    "by nd": "attribution no ?deriv(?:ative)?s", "by nc sa": "attribution non ?commercial share ?alike",
+    "by nc nd": "attribution non ?commercial no ?deriv(?:ative)?s",
+}
+CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+
 # label | keyword | regex | priority: notices that name no licence above
 NOTICES = """
 copyright | copyright | copyright(?: c)? (?:19|20)\\d\\d(?: (?:19|20)\\d\\d)? | 1
@@ -142,6 +151,28 @@ def _rule(label: str, keyword: str, regex: str, priority: int, score: float, bas
     return Rule(label, keyword.encode(), re.compile(bounded), priority, score, basic)
 
 
+def _named_rules(label: str, keyword: str, name: str, priority: int = 2) -> list[Rule]:
+    """Rules for a grant under a licence and for its name alone; those without a version have priority 1."""
+    grant = GRANT.format(name=name)
+    return [_rule(label, keyword, grant, 3 if priority > 1 else 1, 0.95), _rule(label, keyword, name, priority, 0.7)]
+
+
+def _creative_commons_rules() -> list[Rule]:
+    """Rules for all terms of Creative Commons licences, in each version and without one."""
+    rules = []
+    for short, long in CC_TERMS.items():
+        label = f"cc {short}".replace(" ", "-")
+        rules += _named_rules(label, f"cc {short}", f"cc {short}", 1)
+        rules += _named_rules(label, "creative commons", f"creative commons {long}", 1)
+        for version in CC_VERSIONS:
+            full = f"{label}-{version.replace(' ', '.')}"
+            kind = "(?: (?:international|unported|generic))?"
+            rules.append(_rule(full, "spdx", f"spdx licen[cs]e identifier cc {short} {version}", 4, 1.0))
+            rules += _named_rules(full, f"cc {short}", f"cc {short} {version}{kind}")
+            rules += _named_rules(full, "creative commons", f"creative commons {long}(?: licen[cs]e)?(?: version| v)? {version}{kind}")
+    return rules
+
+
 def license_rules() -> list[Rule]:
     """All rules, the highest priority first."""
     rules = [_rule(label, phrase, phrase, 0, 0.5, basic=True) for label, phrase in PHRASES.items()]
@@ -149,11 +180,11 @@ def license_rules() -> list[Rule]:
         label, keyword, name = line.split(" | ", 2)
         identifier = " ".join(re.findall("[a-z0-9]+", label.lower()))
         label = label.lower()
-        rules += [
-            _rule(label, "spdx", f"spdx licen[cs]e identifier {identifier}", 4, 1.0),
-            _rule(label, keyword, GRANT.format(name=name), 3, 0.95),
-            _rule(label, keyword, name, 2, 0.7),
-        ]
+        rules.append(_rule(label, "spdx", f"spdx licen[cs]e identifier {identifier}", 4, 1.0))
+        rules += _named_rules(label, keyword, name)
+    rules += _creative_commons_rules()
+    for line in FAMILIES.strip().splitlines():
+        rules += _named_rules(*line.split(" | "), 1)
     for line in NOTICES.strip().splitlines():
         label, keyword, regex, priority = line.split(" | ")
         rules.append(_rule(label, keyword, regex, int(priority), 0.4))
