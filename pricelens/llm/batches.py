@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +45,26 @@ def map_batches(
     return df.mapInArrow(run, kinds)
 
 
+def map_tasks(
+    df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str, size: int | None = None
+) -> DataFrame:
+    """Replace the rows of each task by the columns that ``run`` yields, given all batches of the task one by one.
+
+    For counts that a task sums up before it passes them on; ``size`` as in ``map_batches``.
+    """
+    ship_package(df.sparkSession)
+    kinds = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(kinds)
+
+    def run_all(batches):
+        for columns in run(part for batch in batches if batch.num_rows for part in _parts(batch, size)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[field.name], type=field.type) for field in arrow], schema=arrow
+            )
+
+    return df.mapInArrow(run_all, kinds)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The strings of a column; a null counts as an empty text."""
     return [text or "" for text in batch.column(column).to_pylist()]

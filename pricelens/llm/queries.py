@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources.tables import table_path
-from . import byte_bpe, fertility, licenses, main_text, mixing, near_duplicates, quality_model, secrets, token_files
-from . import vector_search
+from . import byte_bpe, clustering, collocations, decontamination, fertility, licenses, main_text, mixing
+from . import near_duplicates, quality_model, secrets, token_files, vector_search
+from .batches import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +99,32 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, tokenizer figures and the verdict of the quality rules for every document."""
     return fertility.apply_quality_rules(_table(spark, tables_dir, "documents"))
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together most exclusively."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, its squared distance and the sums of these, and a digest of the centroid."""
+    assigned, centroids = clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    assigned = stored(assigned, "clustered-vectors")
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()  # a row per centroid
+    digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
+    clusters = spark.createDataFrame(
+        [(r.cluster, r.cluster_inertia, sum(s.cluster_inertia for s in sums), digest(centroids[r.cluster])) for r in sums],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and of how many of its items."""
+    found = decontamination.find_test_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
