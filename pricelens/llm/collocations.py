@@ -27,7 +27,7 @@ WORDS = ["w1", "w2", "w3", "w4"]
 SCALE = 2_000_000  # a phrase whose parts never stand apart scores half of this
 MARKS = 1 << 27  # marks of the filter for frequent pairs: 16 MB
 PART = 4 << 20  # bytes of text that are split at a time
-HELD = 1 << 22  # words that a task counts together
+HELD = 1 << 20  # words that a task counts together
 
 # A-Z become a-z; marks that end a piece of text become full stops.
 _FORM = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
