@@ -5,10 +5,11 @@ piece of text.  Only these longest windows are counted, filled up where the
 piece ends; a rollup over their columns then gives the counts of all shorter
 phrases, since every phrase is the beginning of the windows at its places.
 
-A window may also end early, before a pair of words that is too rare: no phrase
-with that pair can be frequent.  Pairs are therefore counted first, by hash, and
-the frequent ones are marked in a filter of fixed size.  Two pairs may share a
-mark; that makes a few windows longer than needed and changes no result.
+A window may also end early, where its words are too rare together: no phrase
+with a rare pair or triple in it can be frequent.  Pairs are therefore counted
+first, by hash, then triples of frequent pairs, and the frequent ones are marked
+in a filter of fixed size.  Several may share a mark; that makes a few windows
+longer than needed and changes no result.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from .words import window_hashes, word_hashes
 
 WORDS = ["w1", "w2", "w3", "w4"]
 SCALE = 2_000_000  # a phrase whose parts never stand apart scores half of this
-MARKS = 1 << 27  # marks of the filter for frequent pairs: 16 MB
+MARKS = 1 << 27  # of the filter for frequent pairs and triples: 16 MB
 PART = 4 << 20  # bytes of text that are split at a time
 HELD = 1 << 20  # words that a task counts together
 
@@ -62,32 +63,48 @@ def _numbered(parts):
     yield list(words), {lang: np.concatenate(some) for lang, some in texts.items()}
 
 
-def _pairs(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word and the next one, and whether both are words of one piece."""
-    return window_hashes(hashes[text], 2), (text[:-1] > 0) & (text[1:] > 0)
+def _possible(hashes: np.ndarray, text: np.ndarray, size: int, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``size`` words from each place on, and whether they are of one piece with no rare phrase inside."""
+    if size == 2:
+        inside = (text[:-1] > 0) & (text[1:] > 0)
+    else:
+        shorter = _frequent(hashes, text, size - 1, marks)
+        inside = shorter[:-1] & shorter[1:]
+    return window_hashes(hashes[text], size), inside
 
 
-def _frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
-    """The marks of all pairs that occur at least ``least`` times, whatever the language."""
+def _frequent(hashes: np.ndarray, text: np.ndarray, size: int, marks: np.ndarray) -> np.ndarray:
+    """Whether the ``size`` words from each place on are marked as a frequent phrase."""
+    found, inside = _possible(hashes, text, size, marks)
+    at = (found & np.uint64(MARKS - 1)).astype(np.int64)
+    return inside & (marks[at >> 3] >> (at & 7) & 1 > 0)
+
+
+def _frequent_phrases(documents: DataFrame, size: int, least: int, marks: np.ndarray) -> np.ndarray:
+    """Marks for the phrases of ``size`` words that occur at least ``least`` times, whatever the language."""
+    shared = documents.sparkSession.sparkContext.broadcast(marks)
 
     def count(parts):
         for words, texts in _numbered(parts):
             hashes = word_hashes(words)
-            found = [pairs[inside] for pairs, inside in (_pairs(hashes, text) for text in texts.values())]
-            pairs, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield {"pair": pairs.view(np.int64), "n": counts}
-
-    pairs = map_tasks(documents, count, "pair long, n long", PART).groupBy("pair").agg(F.sum("n").alias("n"))
-    mark = F.col("pair").bitwiseAND(MARKS - 1)
+            found = [np.zeros(0, np.uint64)]
+            for text in texts.values():
+                phrases, possible = _possible(hashes, text, size, shared.value)
+                found.append(phrases[possible])
+            phrases, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield {"phrase": phrases.view(np.int64), "n": counts}
+
+    phrases = map_tasks(documents, count, "phrase long, n long", PART).groupBy("phrase").agg(F.sum("n").alias("n"))
+    mark = F.col("phrase").bitwiseAND(MARKS - 1)
     blocks = (
-        pairs.where(F.col("n") >= least)
+        phrases.where(F.col("n") >= least)
         .groupBy(F.shiftright(mark, 15).alias("block"))
         .agg(F.bitmap_construct_agg(mark.bitwiseAND(2**15 - 1)).alias("bits"))
     )
-    marks = np.zeros((MARKS >> 15, 2**12), np.uint8)
+    found = np.zeros((MARKS >> 15, 2**12), np.uint8)
     for block, bits in blocks.collect():  # the whole filter at most
-        marks[block] = np.frombuffer(bits, np.uint8)
-    return marks.reshape(-1)
+        found[block] = np.frombuffer(bits, np.uint8)
+    return found.reshape(-1)
 
 
 def _windows(documents: DataFrame, marks: np.ndarray) -> DataFrame:
@@ -100,15 +117,11 @@ def _windows(documents: DataFrame, marks: np.ndarray) -> DataFrame:
             hashes = word_hashes(words)
             names = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
             for lang, text in texts.items():
-                pairs, inside = _pairs(hashes, text)
-                at = (pairs & np.uint64(MARKS - 1)).astype(np.int64)
-                goes_on = inside & (marks[at >> 3] >> (at & 7) & 1 > 0)
                 starts = np.flatnonzero(text)
-                window, open_ = [text[starts]], np.ones(len(starts), bool)
-                for i in range(1, len(WORDS)):
-                    open_ = open_ & goes_on[starts + i - 1]
-                    window.append(text[starts + i] * open_)
-                front, back = window[0] << 32 | window[1], window[2] << 32 | window[3]
+                pairs, triples = (_frequent(hashes, text, size, marks) for size in (2, 3))
+                second, third = text[starts + 1] * pairs[starts], text[starts + 2] * triples[starts]
+                fourth = text[starts + 3] * (triples[starts] & triples[starts + 1])
+                front, back = text[starts] << 32 | second, third << 32 | fourth
                 order = np.lexsort((back, front))
                 front, back = front[order], back[order]
                 new = np.flatnonzero(np.r_[True, (front[1:] != front[:-1]) | (back[1:] != back[:-1])][: len(front)])
@@ -127,7 +140,10 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
 
     The row with null ``words`` has the number of all words of the language.
     """
-    windows = _windows(documents, _frequent_pairs(documents, least))
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for size in (2, 3):
+        marks |= _frequent_phrases(documents, size, least, marks)
+    windows = _windows(documents, marks)
     counts = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f")).where("lang is not null")
     phrase = F.array_compact(F.array(*WORDS))
     return counts.where(~F.array_contains(phrase, "") & (F.col("w1").isNull() | (F.col("f") >= least))).select(
