@@ -6,10 +6,10 @@ piece ends; a rollup over their columns then gives the counts of all shorter
 phrases, since every phrase is the beginning of the windows at its places.
 
 A window may also end early, where its words are too rare together: no phrase
-with a rare pair or triple in it can be frequent.  Pairs are therefore counted
-first, by hash, then triples of frequent pairs, and the frequent ones are marked
-in a filter of fixed size.  Several may share a mark; that makes a few windows
-longer than needed and changes no result.
+with a rare word, pair or triple in it can be frequent.  Words are therefore
+counted first, by hash, then pairs of frequent words and triples of frequent
+pairs, and the frequent ones are marked in a filter of fixed size.  Several may
+share a mark; that makes a few windows longer than needed and changes no result.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from .words import window_hashes, word_hashes
 
 WORDS = ["w1", "w2", "w3", "w4"]
 SCALE = 2_000_000  # a phrase whose parts never stand apart scores half of this
-MARKS = 1 << 27  # of the filter for frequent pairs and triples: 16 MB
+MARKS = 1 << 27  # of the filter for frequent words, pairs and triples: 16 MB
 PART = 4 << 20  # bytes of text that are split at a time
 HELD = 1 << 20  # words that a task counts together
 
@@ -65,8 +65,8 @@ def _numbered(parts):
 
 def _possible(hashes: np.ndarray, text: np.ndarray, size: int, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of the ``size`` words from each place on, and whether they are of one piece with no rare phrase inside."""
-    if size == 2:
-        inside = (text[:-1] > 0) & (text[1:] > 0)
+    if size == 1:
+        inside = text > 0
     else:
         shorter = _frequent(hashes, text, size - 1, marks)
         inside = shorter[:-1] & shorter[1:]
@@ -118,10 +118,10 @@ def _windows(documents: DataFrame, marks: np.ndarray) -> DataFrame:
             names = pa.array([b"", *words[1:]], pa.binary()).cast(pa.string())
             for lang, text in texts.items():
                 starts = np.flatnonzero(text)
-                pairs, triples = (_frequent(hashes, text, size, marks) for size in (2, 3))
-                second, third = text[starts + 1] * pairs[starts], text[starts + 2] * triples[starts]
-                fourth = text[starts + 3] * (triples[starts] & triples[starts + 1])
-                front, back = text[starts] << 32 | second, third << 32 | fourth
+                single, pairs, triples = (_frequent(hashes, text, size, marks) for size in (1, 2, 3))
+                first, second = text[starts] * single[starts], text[starts + 1] * pairs[starts]
+                third, fourth = text[starts + 2] * triples[starts], text[starts + 3] * (triples[starts] & triples[starts + 1])
+                front, back = first << 32 | second, third << 32 | fourth
                 order = np.lexsort((back, front))
                 front, back = front[order], back[order]
                 new = np.flatnonzero(np.r_[True, (front[1:] != front[:-1]) | (back[1:] != back[:-1])][: len(front)])
@@ -141,7 +141,7 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     The row with null ``words`` has the number of all words of the language.
     """
     marks = np.zeros(MARKS // 8, np.uint8)
-    for size in (2, 3):
+    for size in (1, 2, 3):
         marks |= _frequent_phrases(documents, size, least, marks)
     windows = _windows(documents, marks)
     counts = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f")).where("lang is not null")
