@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,8 +71,22 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so later steps don't repeat its work."""
     folder = new_output_dir(df.sparkSession, job)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    result = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _FOLDERS[result] = folder
+    return result
+
+
+def discard(*results: DataFrame) -> None:
+    """Delete the files of results of ``stored`` that nothing reads any more.  Other DataFrames are left alone."""
+    for df in results:
+        folder = _FOLDERS.pop(df, None)
+        if folder is not None:
+            path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

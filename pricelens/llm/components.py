@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import stored
+from .batches import discard, stored
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -33,9 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "links")
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = stored(larger.where("a <> b").distinct(), "links")
+        discard(links, least)
 
         least = stored(larger.groupBy("a").agg(F.min("b").alias("least")), "links")
         smaller = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(smaller.union(least.select("a", "least")).distinct(), "links")
+        discard(larger, least)
     roots = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
     return roots.union(links.select("b", "b").distinct())

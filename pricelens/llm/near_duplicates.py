@@ -7,7 +7,7 @@ share one are cut by length, by position and by how the rest of the two sets
 spreads over parts of the hash range.  Those left are verified once.
 
 A shingle shared by many nodes would give a pair for any two of them.  So its
-nodes are first compared with one of their own, the lead, as long as that
+nodes are first compared with a few of their own, the leads, as long as that
 merges groups.  Then every pair that is still in different groups is compared.
 The groups come out as if all pairs had been compared.
 """
@@ -18,11 +18,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from .batches import map_batches, stored, texts_of
+from .batches import discard, map_batches, stored, texts_of
 from .components import connected_components
 from .words import window_hashes, word_hashes
 
@@ -31,8 +31,9 @@ FREQUENT = 200_000  # shingles known as the most frequent; the choice affects sp
 PARTS = 256  # parts of the hash range that the suffix filter compares
 WIDE = 16  # nodes of a shingle beyond which they are first compared with a lead
 POSTINGS = 250_000  # shingles that one task groups at a time
+PART = 16 << 20  # bytes of text that are cut into shingles at a time
 
-_NODE = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("rest", "<i4")])
+_NODE = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("n", "<i4"), ("rest", "<i4")])
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -63,7 +64,7 @@ def _spread(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    """A row per document (``doc_id, node, n, spread``) and, with ``shingle`` set, per shingle that a batch repeats."""
+    """A row per document (``doc_id, node, n``) and, with ``shingle`` set, per shingle that a batch repeats."""
 
     def build(batch):
         sets = [shingle_set(text) for text in texts_of(batch)]
@@ -75,11 +76,10 @@ def _signatures(documents: DataFrame) -> DataFrame:
             "doc_id": batch.column("doc_id").to_pylist() + none,
             "node": [set_id(s) for s in sets] + none,
             "n": [len(s) for s in sets] + counts,
-            "spread": [_spread(s) for s in sets] + none,
             "shingle": [None] * len(sets) + shingles,
         }
 
-    return map_batches(documents, build, "doc_id long, node long, n long, spread array<int>, shingle long")
+    return map_batches(documents, build, "doc_id long, node long, n long, shingle long", PART)
 
 
 def _postings(documents: DataFrame, frequent: dict[int, int], percent: int, buckets: int) -> DataFrame:
@@ -110,7 +110,8 @@ def _postings(documents: DataFrame, frequent: dict[int, int], percent: int, buck
             often_in = frequency(shingles)
             first = np.argsort(often_in, kind="stable")[: _prefix_length(n, percent)]
             part = np.empty(len(first), _NODE)
-            part["shingle"], part["node"], part["rest"] = shingles[first], node, n - 1 - np.arange(len(first))
+            part["shingle"], part["node"], part["n"] = shingles[first], node, n
+            part["rest"] = n - 1 - np.arange(len(first))
             packed.append(part)
             often.append(often_in[first] > 0)
         if not packed:
@@ -126,7 +127,7 @@ def _postings(documents: DataFrame, frequent: dict[int, int], percent: int, buck
             "postings": [rows[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(rows)])],
         }
 
-    return map_batches(documents, build, "bucket long, postings binary")
+    return map_batches(documents, build, "bucket long, postings binary", PART)
 
 
 def _shared(key: tuple, group: pa.Table) -> pa.Table:
@@ -141,115 +142,145 @@ def _shared(key: tuple, group: pa.Table) -> pa.Table:
     return pa.table({
         "shingle": rows["shingle"].view(np.int64) if len(rows) else pa.array([], pa.int64()),
         "node": np.ascontiguousarray(rows["node"]),
+        "n": np.ascontiguousarray(rows["n"]),
         "rest": np.ascontiguousarray(rows["rest"]),
     })
 
 
-def _candidates(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that may reach the similarity by length, position and spread."""
-    a = facts.toDF("a", "a_n", "a_spread")
-    b = facts.toDF("b", "b_n", "b_spread")
-    # Least overlap of two sets of these sizes that reaches the similarity.
-    needed = F.ceil(F.lit(percent) * (F.col("a_n") + F.col("b_n")) / (100 + percent))
-    parts = F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y))
-    overlap = F.aggregate(parts, F.lit(0), lambda total, part: total + part)
-    return (
-        pairs.join(a, "a").join(b, "b")
-        .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-        .where(F.col("common") + F.col("rest") >= needed)
-        .where(overlap >= needed)
-        .select("a", "b")
-    )
+def _with_reach(postings: DataFrame, percent: int) -> DataFrame:
+    """With the sizes (``low`` to ``high``) that a similar set can have if this is the first shingle in common.
 
+    Of the shingles up to there only this one is shared, so the rest must suffice.
+    """
+    rest = F.floor((F.col("rest") + 1) * (100 + percent) / F.lit(percent)) - F.col("n")
+    return postings.withColumns({
+        "low": F.ceil(F.col("n") * percent / 100), "high": F.least(rest, F.floor(100 * F.col("n") / percent)),
+    }).where("low <= high")
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets reach the similarity."""
-    shingles = sets.select("node", "shingles")
-    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    union = F.size("a_shingles") + F.size("b_shingles") - both
-    return (
-        pairs.join(shingles.toDF("a", "a_shingles"), "a")
-        .join(shingles.toDF("b", "b_shingles"), "b")
-        .where(100 * both >= percent * union)
-        .select("a", "b")
-    )
+
+def _fit() -> Column:
+    """Whether each of two nodes has a size that the other one can be similar to."""
+    return F.col("n").between(F.col("other_low"), F.col("other_high")) & F.col("other_n").between(F.col("low"), F.col("high"))
+
+
+def _class(size: Column) -> Column:
+    """Sizes that differ by about an eighth are of one class."""
+    return F.floor(F.log(size) * 8)
+
+
+def _as_other(postings: DataFrame, *more: Column) -> DataFrame:
+    names = ("node", "n", "low", "high", "root")
+    return postings.select("shingle", *(F.col(c).alias(f"other_{c}") for c in names if c in postings.columns), *more)
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
+def _narrow_pairs(postings: DataFrame) -> DataFrame:
+    """The pairs that share one of these shingles, each of which has few nodes."""
+    return _pairs(postings.join(_as_other(postings), "shingle").where(F.col("node") < F.col("other_node")).where(_fit()))
 
 
 def _mixed(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings of shingles whose nodes are in several groups, with the node's group (``root``),
-    the shingle's largest group (``main``) and its number of nodes and of those outside that group."""
-    grouped = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    """The postings of shingles whose nodes are in several groups, with the node's group (``root``)
+    and the shingle's largest group (``main``)."""
+    grouped = postings.drop("root", "main").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = grouped.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("size"))
     mixed = (
         sizes.groupBy("shingle")
-        .agg(
-            F.max_by("root", F.struct("size", "root")).alias("main"),
-            F.sum("size").alias("nodes"),
-            (F.sum("size") - F.max("size")).alias("outside"),
-        )
-        .where("outside > 0")
+        .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1").drop("groups")
     )
     return stored(grouped.join(mixed, "shingle"), "mixed-shingles")
 
 
-def _pairs_with_lead(mixed: DataFrame, turn: int) -> DataFrame:
-    """Each outside node of a widely shared shingle paired with one node of its largest group."""
-    wide = mixed.where(F.col("nodes") > WIDE)
-    member = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "rest")
-    lead = wide.where("root = main").groupBy("shingle").agg(F.min(member).alias("lead"))
-    return _pairs(
-        wide.where("root <> main").join(stored(lead, "leads"), "shingle")
-        .select("node", "rest", F.col("lead.node").alias("other"), F.col("lead.rest").alias("other_rest"))
+def _pairs_with_leads(mixed: DataFrame, turn: int) -> DataFrame:
+    """Each node outside a shingle's largest group with two nodes of that group: the one with
+    the fewest rare shingles, as a group's centre has, and one drawn anew in each turn."""
+    member = ("node", "n", "low", "high")
+    main = mixed.where("root = main").groupBy("shingle").agg(
+        F.max(F.struct((F.col("rest") / F.col("n")).alias("order"), *member)).alias("centre"),
+        F.max(F.struct((F.xxhash64("node", F.lit(turn)) / F.lit(2.0**63)).alias("order"), *member)).alias("drawn"),
     )
+    leads = stored(_as_other(main.select("shingle", F.explode(F.array("centre", "drawn")).alias("lead")).select("shingle", "lead.*")), "leads")
+    return _pairs(mixed.where("root <> main").join(leads, "shingle").where(_fit()))
+
+
+def _outside(mixed: DataFrame) -> DataFrame:
+    """The nodes outside their shingle's largest group, once for each class of sizes that they can be similar to."""
+    classes = F.sequence(_class(F.col("low")), _class(F.col("high")))
+    return _as_other(mixed.where("root <> main"), F.explode(classes).alias("class"))
 
 
 def _pairs_between_groups(mixed: DataFrame) -> DataFrame:
-    """All pairs of nodes that list the same shingle and are in different groups.
+    """All pairs of nodes that list the same shingle, can be similar and are in different groups.
 
     One of the two is always outside the shingle's largest group, so the
     members of a large group are not paired with one another.
     """
-    outside = mixed.where("root <> main").select(
-        "shingle", F.col("node").alias("other"), F.col("rest").alias("other_rest"), F.col("root").alias("other_root")
-    )
-    return _pairs(outside.join(mixed, "shingle").where("root <> other_root and (root = main or node > other)"))
+    found = _outside(mixed).join(mixed.withColumn("class", _class(F.col("n"))), ["shingle", "class"])
+    return _pairs(found.where("root <> other_root and (root = main or node > other_node)").where(_fit()))
 
 
-def _pairs(found: DataFrame) -> DataFrame:
-    """One row per pair, with the shingles it has in common so far and the most that can follow."""
-    return found.groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).agg(
-        F.count(F.lit(1)).alias("common"), F.min(F.least("rest", "other_rest")).alias("rest")
+def _work_ahead(mixed: DataFrame) -> int:
+    """How many pairs comparing everything between groups would look at."""
+    sizes = mixed.groupBy("shingle", _class(F.col("n")).alias("class")).agg(F.count(F.lit(1)).alias("nodes"))
+    return _outside(mixed).join(sizes, ["shingle", "class"]).agg(F.coalesce(F.sum("nodes"), F.lit(0))).first()[0]
+
+
+def _links(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets reach the similarity.
+
+    The sets' spread over parts of the hash range bounds what they can have in
+    common, which spares most of the others the full comparison.
+    """
+    sets = _sets_of(documents, signatures, pairs)
+    side = lambda name, column: sets.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
+    parts = F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y))
+    total = lambda values: F.aggregate(values, F.lit(0), lambda total, part: total + part)
+    reaches = lambda both, sizes: (100 + percent) * both >= percent * sizes
+    possible = (
+        pairs.join(side("a", "spread"), "a").join(side("b", "spread"), "b")
+        .where(reaches(total(parts), total(F.col("a_spread")) + total(F.col("b_spread")))).select("a", "b")
+    )
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    links = stored(
+        possible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+        .where(reaches(common, F.size("a_shingles") + F.size("b_shingles"))).select("a", "b"),
+        "links",
     )
+    discard(sets)
+    return links
 
 
 def _join_groups(documents: DataFrame, signatures: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """``node, root`` for the nodes that are linked with another one."""
     spark = postings.sparkSession
     n_postings = postings.count()
-    facts = stored(
-        signatures.join(postings.select("node").distinct(), "node", "left_semi")
-        .select("node", "n", "spread").dropDuplicates(["node"]),
-        "nodes",
-    )
+    counts = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"))
+    wide = broadcast_if_small(stored(counts.where(F.col("nodes") > WIDE).select("shingle"), "wide-shingles"))
+    pairs = _narrow_pairs(postings.join(wide, "shingle", "left_anti"))
+    left = postings.join(wide, "shingle", "left_semi")
     roots = spark.createDataFrame([], "node long, root long")
     compared = spark.createDataFrame([], "a long, b long")
     before = None
     for turn in count():
-        mixed = _mixed(postings, roots)
-        # Pairs that comparing everything between groups would look at now.
-        ahead = mixed.where("root <> main").agg(F.coalesce(F.sum("nodes"), F.lit(0))).first()[0]
-        last = ahead <= 4 * n_postings or (before is not None and ahead > 0.8 * before)
-        pairs = _pairs_between_groups(mixed) if last else _pairs_with_lead(mixed, turn)
-        candidates = stored(_candidates(pairs, facts, percent).join(compared, ["a", "b"], "left_anti"), "candidates")
-        links = _similar(candidates, _sets_of(documents, signatures, candidates), percent)
-        roots = connected_components(links.union(roots.select("node", "root")))
+        mixed = _mixed(left, roots)
+        discard(left)
+        left, ahead = mixed, _work_ahead(mixed)
+        last = ahead <= 4 * n_postings or (before is not None and ahead > 0.9 * before)
+        found = _pairs_between_groups(mixed) if last else _pairs_with_leads(mixed, turn)
+        pairs = found if turn else found.union(pairs).distinct()
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "candidates")
+        roots = stored(connected_components(_links(pairs, documents, signatures, percent).union(roots)), "roots")
         if last:
             return roots
-        compared, before = compared.union(candidates), ahead
+        compared, before = compared.union(pairs), ahead
 
 
 def _sets_of(documents: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``node, shingles`` of every node in ``pairs``, from one document that has it."""
+    """``node, shingles, spread`` of every node in ``pairs``, from one document that has it."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = signatures.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("holder"))
     holders = stored(holders.select("holder").distinct(), "holders")
@@ -257,9 +288,12 @@ def _sets_of(documents: DataFrame, signatures: DataFrame, pairs: DataFrame) -> D
 
     def build(batch):
         sets = {set_id(s): s for s in map(shingle_set, texts_of(batch)) if len(s)}
-        return {"node": list(sets), "shingles": [s.view(np.int64) for s in sets.values()]}
+        return {
+            "node": list(sets), "shingles": [s.view(np.int64) for s in sets.values()],
+            "spread": [_spread(s) for s in sets.values()],
+        }
 
-    sets = map_batches(texts.select("text"), build, "node long, shingles array<long>")
+    sets = map_batches(texts.select("text"), build, "node long, shingles array<long>, spread array<int>", PART)
     return stored(sets.dropDuplicates(["node"]), "shingle-sets")
 
 
@@ -281,13 +315,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     frequent = dict(map(tuple, counts.orderBy(F.desc("documents"), "shingle").limit(FREQUENT).collect()))
     buckets = 1 + n_shingles * (100 - percent) // 100 // POSTINGS
     postings = stored(
-        _postings(documents, frequent, percent, buckets)
-        .groupBy("bucket").applyInArrow(_shared, "shingle long, node long, rest int")
-        .dropDuplicates(["shingle", "node"]),
+        _with_reach(
+            _postings(documents, frequent, percent, buckets)
+            .groupBy("bucket").applyInArrow(_shared, "shingle long, node long, n int, rest int")
+            .dropDuplicates(["shingle", "node"]),
+            percent,
+        ),
         "shared-postings",
     )
     roots = _join_groups(documents, rows, postings, percent)
-    grouped = rows.drop("spread").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    discard(postings)
+    grouped = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = stored(grouped, "grouped-documents")
     # Written first: as a plain table, Spark can split a large group in the join.
     smallest = stored(grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest")), "groups")
