@@ -14,6 +14,7 @@ The groups come out as if all pairs had been compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -182,14 +183,19 @@ def _narrow_pairs(postings: DataFrame) -> DataFrame:
     return _pairs(postings.join(_as_other(postings), "shingle").where(F.col("node") < F.col("other_node")).where(_fit()))
 
 
+def _centrality() -> Column:
+    """High for nodes that list a shingle early: the texts in the middle of a group have few rare shingles before it."""
+    return F.col("rest") / F.col("n")
+
+
 def _mixed(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings of shingles whose nodes are in several groups, with the node's group (``root``)
-    and the shingle's largest group (``main``)."""
+    and the shingle's largest group (``main``); of equal ones that with the node with the fewest rare shingles."""
     grouped = postings.drop("root", "main").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = grouped.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("size"))
+    sizes = grouped.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("size"), F.max(_centrality()).alias("order"))
     mixed = (
         sizes.groupBy("shingle")
-        .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
+        .agg(F.max_by("root", F.struct("size", "order", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").drop("groups")
     )
     return stored(grouped.join(mixed, "shingle"), "mixed-shingles")
@@ -200,7 +206,7 @@ def _pairs_with_leads(mixed: DataFrame, turn: int) -> DataFrame:
     the fewest rare shingles, as a group's centre has, and one drawn anew in each turn."""
     member = ("node", "n", "low", "high")
     main = mixed.where("root = main").groupBy("shingle").agg(
-        F.max(F.struct((F.col("rest") / F.col("n")).alias("order"), *member)).alias("centre"),
+        F.max(F.struct(_centrality().alias("order"), *member)).alias("centre"),
         F.max(F.struct((F.xxhash64("node", F.lit(turn)) / F.lit(2.0**63)).alias("order"), *member)).alias("drawn"),
     )
     leads = stored(_as_other(main.select("shingle", F.explode(F.array("centre", "drawn")).alias("lead")).select("shingle", "lead.*")), "leads")
@@ -232,28 +238,27 @@ def _work_ahead(mixed: DataFrame) -> int:
 def _links(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the similarity.
 
-    The sets' spread over parts of the hash range bounds what they can have in
-    common, which spares most of the others the full comparison.
+    How the sets spread over parts of the hash range bounds what they can have in
+    common.  Only the sets of pairs that pass this are compared shingle by shingle.
     """
-    sets = _sets_of(documents, signatures, pairs)
-    side = lambda name, column: sets.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
-    parts = F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y))
-    total = lambda values: F.aggregate(values, F.lit(0), lambda total, part: total + part)
     reaches = lambda both, sizes: (100 + percent) * both >= percent * sizes
-    possible = (
-        pairs.join(side("a", "spread"), "a").join(side("b", "spread"), "b")
-        .where(reaches(total(parts), total(F.col("a_spread")) + total(F.col("b_spread")))).select("a", "b")
-    )
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    links = stored(
-        possible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-        .where(reaches(common, F.size("a_shingles") + F.size("b_shingles"))).select("a", "b"),
-        "links",
-    )
-    discard(sets)
+    total = lambda values: F.aggregate(values, F.lit(0), lambda total, part: total + part)
+    spreads = _of_nodes(documents, signatures, pairs, _spread, "array<int>")
+    parts = F.zip_with("a_value", "b_value", lambda x, y: F.least(x, y))
+    possible = _with_values(pairs, spreads).where(reaches(total(parts), total(F.col("a_value")) + total(F.col("b_value"))))
+    possible = stored(possible.select("a", "b"), "possible-links")
+    sets = _of_nodes(documents, signatures, possible, lambda shingles: shingles.view(np.int64), "array<long>")
+    common = F.size(F.array_intersect("a_value", "b_value"))
+    links = _with_values(possible, sets).where(reaches(common, F.size("a_value") + F.size("b_value"))).select("a", "b")
+    links = stored(links, "links")
+    discard(spreads, possible, sets)
     return links
 
 
+def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    return pairs.join(values.toDF("a", "a_value"), "a").join(values.toDF("b", "b_value"), "b")
+
+
 def _join_groups(documents: DataFrame, signatures: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """``node, root`` for the nodes that are linked with another one."""
     spark = postings.sparkSession
@@ -279,8 +284,8 @@ def _join_groups(documents: DataFrame, signatures: DataFrame, postings: DataFram
         compared, before = compared.union(pairs), ahead
 
 
-def _sets_of(documents: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``node, shingles, spread`` of every node in ``pairs``, from one document that has it."""
+def _of_nodes(documents: DataFrame, signatures: DataFrame, pairs: DataFrame, value: Callable, kind: str) -> DataFrame:
+    """``node, value`` of every node in ``pairs``: what ``value`` makes of its shingles, from one document that has them."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = signatures.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("holder"))
     holders = stored(holders.select("holder").distinct(), "holders")
@@ -288,13 +293,12 @@ def _sets_of(documents: DataFrame, signatures: DataFrame, pairs: DataFrame) -> D
 
     def build(batch):
         sets = {set_id(s): s for s in map(shingle_set, texts_of(batch)) if len(s)}
-        return {
-            "node": list(sets), "shingles": [s.view(np.int64) for s in sets.values()],
-            "spread": [_spread(s) for s in sets.values()],
-        }
+        return {"node": list(sets), "value": [value(s) for s in sets.values()]}
 
-    sets = map_batches(texts.select("text"), build, "node long, shingles array<long>, spread array<int>", PART)
-    return stored(sets.dropDuplicates(["node"]), "shingle-sets")
+    found = map_batches(texts.select("text"), build, f"node long, value {kind}", PART).dropDuplicates(["node"])
+    found = stored(found, "node-values")
+    discard(holders)
+    return found
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
