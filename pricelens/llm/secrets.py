@@ -224,16 +224,18 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         ),
         lambda done: done.spans,
     )
-    spans = stored(found.select(F.col("doc_id").alias("_key"), covered.alias("_spans")).dropDuplicates(["_key"]), "secret-spans")
+    spans = stored(found.select(F.col("doc_id").alias("key"), covered.alias("spans")).dropDuplicates(["key"]), "secret-spans")
     clean = F.aggregate(
-        F.reverse("_spans"), F.col("text"),
+        F.reverse("spans"), F.col("document.text"),
         lambda text, span: F.concat(F.substring(text, F.lit(1), span.start.cast("int")), F.lit(mark),
                                     F.substring(text, (span.end + 1).cast("int"), F.length(text))),
     )
+    # The row travels as a struct, so that none of its columns can clash.
+    rows = documents.select(key.alias("key"), F.struct(*documents.columns).alias("document"))
+    text = F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(clean)
     return (
-        documents.withColumn("_key", key).join(broadcast_if_small(spans), "_key", "left")
-        .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
-        .select(*documents.columns)
+        rows.join(broadcast_if_small(spans), "key", "left")
+        .select(F.col("document").withField("text", text).alias("document")).select("document.*")
     )
 
 
