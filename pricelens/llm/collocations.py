@@ -143,7 +143,8 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     marks = np.zeros(MARKS // 8, np.uint8)
     for size in (1, 2, 3):
         marks |= _frequent_phrases(documents, size, least, marks)
-    windows = _windows(documents, marks)
+    # Summed before the rollup, which makes a row of each window for every shorter phrase.
+    windows = _windows(documents, marks).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     counts = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f")).where("lang is not null")
     phrase = F.array_compact(F.array(*WORDS))
     return counts.where(~F.array_contains(phrase, "") & (F.col("w1").isNull() | (F.col("f") >= least))).select(
