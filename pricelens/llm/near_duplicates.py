@@ -32,7 +32,7 @@ FREQUENT = 200_000  # shingles known as the most frequent; the choice affects sp
 PARTS = 256  # parts of the hash range that the suffix filter compares
 WIDE = 16  # nodes of a shingle beyond which they are first compared with a lead
 POSTINGS = 250_000  # shingles that one task groups at a time
-PART = 16 << 20  # bytes of text that are cut into shingles at a time
+PART = 4 << 20  # bytes of text that are cut into shingles at a time
 
 _NODE = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("n", "<i4"), ("rest", "<i4")])
 
