@@ -42,14 +42,15 @@ def mapping_set(df: DataFrame) -> F.Column:
 
 
 def has_value(cells: str = "cells") -> F.Column:
-    """True when the array holds a non-null element.  ``array_max`` skips
-    nulls and is null for an empty array, and unlike a lambda over the
-    elements it runs in generated code."""
-    return F.array_max(F.col(cells)).isNotNull()
+    """True when the array holds an element that is neither null nor empty text.
+
+    ``array_max`` skips nulls and is null for an empty array, and unlike a
+    lambda over the elements it runs in generated code."""
+    return F.coalesce(F.array_max(F.col(cells)) > "", F.lit(False))
 
 
 def source_stats(sheet_rows: DataFrame) -> DataFrame:
-    """Per source: whether it has rows and its last row holding a non-null cell.
+    """Per source: whether it has rows and its last row with a filled cell.
 
     A plain grouped aggregate: each task first reduces its rows to one per
     source, so a source with a third of all rows costs no more than others.
@@ -126,8 +127,8 @@ def mapped_columns(
 ) -> DataFrame:
     """The item, price and description cells of every data row of usable lists.
 
-    Data rows are those after the header row, up to the last row holding a
-    non-null cell (blank rows before it are kept).  Cells equal to a
+    Data rows are those after the header row, up to the last row with a
+    cell that is neither null nor empty text (blank rows before it are kept).  Cells equal to a
     missing-value token become null.  With ``dedupe`` a physical row that was
     delivered twice counts once; callers that only take minima can skip that
     shuffle, since copies are identical.

@@ -64,8 +64,10 @@ def apply_edits(worksheet: DataFrame, edits: DataFrame) -> DataFrame:
     Edits of keys that are not in the worksheet are ignored.  A price edit
     sets ``price`` to the typed amount and ``price_raw`` to the text when it
     does not parse; it never picks a new winner or moves the row.  Both sides
-    have one row per key, so the join cannot skew.
+    have one row per key, so the join cannot skew.  A worksheet that already has
+    price texts that do not parse (``price_raw``) keeps them where no price is typed.
     """
+    price_raw = F.col("price_raw") if "price_raw" in worksheet.columns else F.lit(None).cast("string")
     last = latest_edits(edits)
     joined = worksheet.join(last, worksheet.item_key == last.row_key, "left")
 
@@ -79,7 +81,7 @@ def apply_edits(worksheet: DataFrame, edits: DataFrame) -> DataFrame:
         edited("item", F.col("item")).alias("item"),
         edited("description", F.col("description")).alias("description"),
         F.when(price_edited, new_price).otherwise(F.col("price")).alias("price"),
-        F.when(price_edited & new_price.isNull(), F.col("price_value")).alias("price_raw"),
+        F.when(price_edited, F.when(new_price.isNull(), F.col("price_value"))).otherwise(price_raw).alias("price_raw"),
         edited("quantity", F.col("quantity")).alias("quantity"),
         edited("source_file", F.col("source_file")).alias("source_file"),
     )

@@ -232,3 +232,50 @@ def order_session(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     save_snapshot_to(edited, f"{out}/snapshot")
     W.supplier_totals(edited).write.mode("overwrite").parquet(f"{out}/supplier_totals")
     return spark.read.parquet(f"{out}/supplier_totals")
+
+
+def resumed_order_session(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resume every saved order sheet, apply its later edits, and total, export and save it in its own dialect.
+
+    Written under ``out_dir``, replacing earlier outputs: the sheets that cannot be
+    loaded (``rejects``), the spend per sheet and supplier file (``totals``), and
+    delimited files: an order per sheet (``orders``) and per supplier file
+    (``supplier_orders``), and the edited sheets in full (``sheets``), which can be
+    loaded again.  Returns the order lines as read back, with the record number
+    that each has in its sheet.  A sheet without records has no files.
+    """
+    out = _out(spark, "resumed_order_session", out_dir)
+    saved = _saved(spark, tables_dir)
+    rows, rejects = D.load_saved_sheets(saved)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    # A record is known by its sheet and number; items repeat.
+    record = F.struct("path", "row_no")
+    edits = read_table(spark, tables_dir, "saved_sheet_edits").withColumn("row_key", record)
+    sheets = rows.withColumns({"item_key": record, "position": F.col("row_no")})
+    edited = W.apply_edits(sheets, edits).select("item_key.*", "*").drop("item_key", "position")
+    edited.write.mode("overwrite").parquet(f"{out}/records")
+    edited = spark.read.parquet(f"{out}/records")
+    W.supplier_totals(edited, group=("path", "source_file"), order_col="row_no", first_name="first_row_no").write.mode(
+        "overwrite").parquet(f"{out}/totals")
+
+    dialects = saved.select("path", "sep", "decimal_mark", "thousands_mark")
+    price = T.export_price_text("price", "price_raw")
+    cells = edited.withColumn("price_text", price).join(dialects, "path").select(
+        "path", "row_no", "sep", "item", "description",
+        F.expr("translate(price_text, '.,', concat(decimal_mark, thousands_mark))").alias("price_text"),
+        "quantity", "source_file",
+    )
+    ordered = T.is_ordered("quantity")
+    D.write_sheets(cells, f"{out}/sheets", F.lit(True))
+    D.write_sheets(cells, f"{out}/orders", ordered)
+    D.write_sheets(cells, f"{out}/supplier_orders", ordered, ("path", "source_file"), D.HEADER[:4])
+
+    # The n-th line of a file is the n-th ordered record of its sheet.
+    numbers = cells.where(ordered).groupBy("path").agg(F.array_sort(F.collect_list("row_no")).alias("numbers"))
+    lines = D.read_sheets(spark, f"{out}/orders").join(dialects, "path").join(numbers, "path").select(
+        "path", "numbers", F.posexplode(F.slice(D.parse_delimited("content", "sep"), 2, 2**31 - 2)).alias("at", "line")
+    )
+    return lines.select(
+        "path", F.get("numbers", F.col("at")).alias("row_no"),
+        *(F.get("line", F.lit(i)).alias(name) for i, name in enumerate(D.CELL_COLUMNS)),
+    )

@@ -79,7 +79,7 @@ def pos(header: str, name: str) -> str:
 MAPPED_CTES = f"""
 rows AS (SELECT DISTINCT ON (source, row_idx) source, row_idx, cells FROM sheet_rows),
 stats AS (
-  SELECT source, max(CASE WHEN len(list_filter(cells, lambda c: c IS NOT NULL)) > 0 THEN row_idx END) AS last_row
+  SELECT source, max(CASE WHEN len(list_filter(cells, lambda c: c <> '')) > 0 THEN row_idx END) AS last_row
   FROM rows GROUP BY source),
 layouts AS (
   SELECT r.source, r.source_ord, r.header_idx, r.item_col, r.price_col, r.description_col, h.cells AS header,

@@ -27,6 +27,8 @@ SAVED_WORKSHEETS = (
     "path string, saved_at timestamp, sep string, decimal_mark string, "
     "thousands_mark string, content string"
 )
+# Cell edits of reopened order sheets; a record is named by its file and its number in it.
+SAVED_SHEET_EDITS = "seq bigint, path string, row_no bigint, field string, value string, edited_at timestamp"
 # Page log of PDF price lists.
 PDF_PAGES = "source string, page int, n_pages int, error string"
 # Positioned words of readable PDF pages (points, top of page is 0).
@@ -38,6 +40,7 @@ SCHEMAS = {
     "sheet_rows": SHEET_ROWS,
     "worksheet_edits": WORKSHEET_EDITS,
     "saved_worksheets": SAVED_WORKSHEETS,
+    "saved_sheet_edits": SAVED_SHEET_EDITS,
     "pdf_pages": PDF_PAGES,
     "page_words": PAGE_WORDS,
 }

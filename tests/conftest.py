@@ -52,7 +52,7 @@ def spark():
 
 TABLE_NAMES = (
     "list_registry", "list_uploads", "sheet_rows", "worksheet_edits",
-    "saved_worksheets", "pdf_pages", "page_words",
+    "saved_worksheets", "saved_sheet_edits", "pdf_pages", "page_words",
 )
 
 
