@@ -32,7 +32,7 @@ FREQUENT = 200_000  # shingles known as the most frequent; the choice affects sp
 PARTS = 256  # parts of the hash range that the suffix filter compares
 WIDE = 16  # nodes of a shingle beyond which they are first compared with a lead
 POSTINGS = 250_000  # shingles that one task groups at a time
-PART = 4 << 20  # bytes of text that are cut into shingles at a time
+PART = 8 << 20  # bytes of text that are cut into shingles at a time
 
 _NODE = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("n", "<i4"), ("rest", "<i4")])
 
@@ -179,8 +179,13 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def _narrow_pairs(postings: DataFrame) -> DataFrame:
-    """The pairs that share one of these shingles, each of which has few nodes."""
-    return _pairs(postings.join(_as_other(postings), "shingle").where(F.col("node") < F.col("other_node")).where(_fit()))
+    """The pairs that share one of these shingles, each of which has at most WIDE nodes."""
+    node = F.struct("node", "n", "low", "high")
+    nodes = postings.groupBy("shingle").agg(F.collect_list(node).alias("nodes")).where(F.size("nodes") > 1)
+    found = nodes.select("nodes", F.posexplode("nodes").alias("at", "one")).select(
+        "one.*", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(WIDE))).alias("two")
+    )
+    return _pairs(found.select("*", *(F.col(f"two.{c}").alias(f"other_{c}") for c in ("node", "n", "low", "high"))).where(_fit()))
 
 
 def _centrality() -> Column:
@@ -188,10 +193,14 @@ def _centrality() -> Column:
     return F.col("rest") / F.col("n")
 
 
-def _mixed(postings: DataFrame, roots: DataFrame) -> DataFrame:
+def _mixed(postings: DataFrame, roots: DataFrame | None) -> DataFrame:
     """The postings of shingles whose nodes are in several groups, with the node's group (``root``)
     and the shingle's largest group (``main``); of equal ones that with the node with the fewest rare shingles."""
-    grouped = postings.drop("root", "main").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = postings.drop("root", "main")
+    if roots is None:  # every node is a group of its own
+        grouped = grouped.withColumn("root", F.col("node"))
+    else:
+        grouped = grouped.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = grouped.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("size"), F.max(_centrality()).alias("order"))
     mixed = (
         sizes.groupBy("shingle")
@@ -271,7 +280,7 @@ def _join_groups(documents: DataFrame, signatures: DataFrame, postings: DataFram
     compared = spark.createDataFrame([], "a long, b long")
     before = None
     for turn in count():
-        mixed = _mixed(left, roots)
+        mixed = _mixed(left, roots if turn else None)
         discard(left)
         left, ahead = mixed, _work_ahead(mixed)
         last = ahead <= 4 * n_postings or (before is not None and ahead > 0.9 * before)
