@@ -87,7 +87,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at storage shared by all executors"
         )
     folder = tempfile.mkdtemp(prefix="pricelens-checkpoints-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
