@@ -14,9 +14,12 @@ import argparse
 import inspect
 import sys
 
-from .plans import analysis, comparison, documents, estimates, exports, orders, registration, streams
+from .plans import analysis, comparison, documents, estimates, exports, orders, registration
+from .plans import replacements, streams, suggestions
 
-_MODULES = (comparison, orders, analysis, exports, registration, documents, estimates, streams)
+_MODULES = (
+    comparison, orders, analysis, exports, replacements, suggestions, registration, documents, estimates, streams,
+)
 # Building blocks the jobs share, not jobs of their own.
 _HELPERS = {"inputs", "edits", "edited_worksheet", "worksheet"}
 

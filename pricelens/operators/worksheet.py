@@ -87,6 +87,25 @@ def apply_edits(worksheet: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def refresh_records(records: DataFrame, best: DataFrame) -> DataFrame:
+    """Saved order records with today's price and supplier file of their items.
+
+    The item text is read as typed, so ``NA`` is a code.  Records whose item
+    is blank or in no list stay as they are.  ``best`` has one row per item, so
+    records of one item can never multiply.
+    """
+    matched = F.col("now").isNotNull()
+    current = best.where(F.col("item_key") != "").select("item_key", F.struct("price", "source").alias("now"))
+    return records.withColumn("item_key", T.item_key("item")).join(current, "item_key", "left").select(
+        "path", "row_no", "item_key", matched.alias("matched"), "item", "description",
+        F.col("price").alias("saved_price"),
+        F.when(matched, F.col("now.price")).otherwise(F.col("price")).alias("price"),
+        F.when(~matched, F.col("price_raw")).alias("price_raw"),
+        "quantity",
+        F.when(matched, T.source_name("now.source")).otherwise(F.col("source_file")).alias("source_file"),
+    )
+
+
 def ordered_lines(edited: DataFrame) -> DataFrame:
     """Rows that carry an order under the export's text test."""
     return edited.where(T.is_ordered("quantity"))

@@ -234,6 +234,15 @@ def order_session(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/supplier_totals")
 
 
+def _sheet_cells(records: DataFrame, dialects: DataFrame) -> DataFrame:
+    """The cells of saved records as text, each in the dialect of its sheet."""
+    return records.withColumn("price_text", T.export_price_text("price", "price_raw")).join(dialects, "path").select(
+        "path", "row_no", "sep", "item", "description",
+        F.expr("translate(price_text, '.,', concat(decimal_mark, thousands_mark))").alias("price_text"),
+        "quantity", "source_file",
+    )
+
+
 def resumed_order_session(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resume every saved order sheet, apply its later edits, and total, export and save it in its own dialect.
 
@@ -259,12 +268,7 @@ def resumed_order_session(spark: SparkSession, tables_dir: str, out_dir: str | N
         "overwrite").parquet(f"{out}/totals")
 
     dialects = saved.select("path", "sep", "decimal_mark", "thousands_mark")
-    price = T.export_price_text("price", "price_raw")
-    cells = edited.withColumn("price_text", price).join(dialects, "path").select(
-        "path", "row_no", "sep", "item", "description",
-        F.expr("translate(price_text, '.,', concat(decimal_mark, thousands_mark))").alias("price_text"),
-        "quantity", "source_file",
-    )
+    cells = _sheet_cells(edited, dialects)
     ordered = T.is_ordered("quantity")
     D.write_sheets(cells, f"{out}/sheets", F.lit(True))
     D.write_sheets(cells, f"{out}/orders", ordered)
@@ -279,3 +283,22 @@ def resumed_order_session(spark: SparkSession, tables_dir: str, out_dir: str | N
         "path", F.get("numbers", F.col("at")).alias("row_no"),
         *(F.get("line", F.lit(i)).alias(name) for i, name in enumerate(D.CELL_COLUMNS)),
     )
+
+
+def refresh_saved_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring saved order sheets up to date with the current price lists, keeping typed quantities.
+
+    Written under ``out_dir``, replacing earlier outputs: the sheets that cannot be
+    loaded (``rejects``), the refreshed records (``records``), which are returned, and the
+    refreshed sheets as delimited files in their own dialects (``sheets``), which
+    can be loaded again.  A sheet without records has no file.
+    """
+    out = _out(spark, "refresh_saved_orders", out_dir)
+    saved = _saved(spark, tables_dir)
+    rows, rejects = D.load_saved_sheets(saved)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    W.refresh_records(rows, C.best_offers(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    dialects = saved.select("path", "sep", "decimal_mark", "thousands_mark")
+    D.write_sheets(_sheet_cells(records, dialects), f"{out}/sheets", F.lit(True))
+    return records

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import worksheet as W
+from ..operators.history import worksheet_history as history
 from ..session import new_output_dir
 from ..sources.tables import read_table
 from . import comparison as C
@@ -84,6 +85,34 @@ FROM (
 GROUP BY row_key, field
 """
 
+_HISTORY_CTES = f""",
+states AS (
+  SELECT m.row_key, m.edited_at, e.field, arg_max(coalesce(e.value, ''), e.seq) AS value
+  FROM (SELECT DISTINCT row_key, edited_at FROM edits) m
+  JOIN edits e ON e.row_key = m.row_key AND e.edited_at <= m.edited_at GROUP BY ALL),
+typed AS (
+  SELECT row_key, edited_at, {', '.join(
+      f"max(value) FILTER (field = '{field}') AS {field}" for field in W.WORKSHEET_FIELDS)}
+  FROM states GROUP BY row_key, edited_at),
+moments AS (
+  SELECT item_key, NULL AS valid_from, item, description, price, NULL AS price_raw, quantity, source_file FROM worksheet
+  UNION ALL
+  SELECT w.item_key, t.edited_at, coalesce(t.item, w.item), coalesce(t.description, w.description),
+         CASE WHEN t.price IS NULL THEN w.price ELSE {R.typed_amount('t.price')} END,
+         CASE WHEN {R.typed_amount('t.price')} IS NULL THEN t.price END,
+         coalesce(t.quantity, w.quantity), coalesce(t.source_file, w.source_file)
+  FROM typed t JOIN worksheet w ON w.item_key = t.row_key),
+compared AS (
+  SELECT *, row(item, description, price, price_raw, quantity, source_file)::VARCHAR AS cells,
+         lag(cells) OVER (PARTITION BY item_key ORDER BY valid_from NULLS FIRST) AS cells_before
+  FROM moments)"""
+
+WORKSHEET_HISTORY_SQL = R.with_ctes(R.EDITED_CTES + _HISTORY_CTES, """
+SELECT item_key, row_number() OVER versions - 1 AS version, valid_from, lead(valid_from) OVER versions AS valid_to,
+       item, description, price, price_raw, quantity, source_file
+FROM compared WHERE valid_from IS NULL OR cells <> cells_before
+WINDOW versions AS (PARTITION BY item_key ORDER BY valid_from NULLS FIRST)""")
+
 
 def edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "worksheet_edits")
@@ -138,3 +167,8 @@ def orphan_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (row_key, field): edit count, final value and late arrivals."""
     return W.edit_history(edits(spark, tables_dir))
+
+
+def worksheet_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each worksheet row with its period of validity."""
+    return history(C.worksheet(spark, tables_dir), edits(spark, tables_dir))

@@ -18,6 +18,7 @@ CASES = [
     (O.search_matches, O.SEARCH_MATCHES_SQL),
     (O.orphan_edits, O.ORPHAN_EDITS_SQL),
     (O.edit_history, O.EDIT_HISTORY_SQL),
+    (O.worksheet_history, O.WORKSHEET_HISTORY_SQL),
     (A.supplier_win_counts, A.SUPPLIER_WIN_COUNTS_SQL),
     (A.item_price_spread, A.ITEM_PRICE_SPREAD_SQL),
     (A.items_listed_once, A.ITEMS_LISTED_ONCE_SQL),
@@ -42,7 +43,10 @@ def test_matches_reference_sql(spark, tables, query, sql):
     assert_same_rows(query(spark, tables), tables, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:3], ids=[q.__name__ for q, _ in CASES[:3]])
+ODD_CASES = [*CASES[:3], (O.worksheet_history, O.WORKSHEET_HISTORY_SQL)]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(query(spark, odd), odd, sql)
