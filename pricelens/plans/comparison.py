@@ -13,7 +13,7 @@ from ..operators import offers as O
 from ..operators import worksheet as W
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from ..sources.workbooks import read_workbooks
+from ..sources.workbooks import decode_workbooks
 from . import reference_sql as R
 
 MAPPING_CHECK_SQL = R.with_ctes(R.MAPPED_CTES, """
@@ -170,18 +170,25 @@ def compare_workbooks(registry: DataFrame, folder: str, out_dir: str | None = No
     """Compare the workbooks in a folder and return the sorted worksheet.
 
     ``registry`` names each workbook by its path and chooses its header row and
-    columns.  The decoded rows (``sheet_rows``), the files that cannot be read
-    (``unread_workbooks``) and the tables of ``compare_price_lists`` are
-    written under ``out_dir``.
+    columns; other files are ignored.  Cells of empty text count as missing, also in
+    header rows.  Written under ``out_dir`` next to the tables of
+    ``compare_price_lists``: the decoded rows (``workbook_rows``), the files that cannot be
+    read (``unread_workbooks``) and registered paths without a file (``missing_workbooks``).
     """
     spark = registry.sparkSession
     out = (out_dir or new_output_dir(spark, "compare_workbooks")).rstrip("/")
     plain = lambda path: F.regexp_replace(path, "^file:/+", "/")
-    rows, errors = read_workbooks(spark, folder)
-    rows.select(plain("path").alias("source"), "row_idx", "cells").write.mode("overwrite").parquet(f"{out}/sheet_rows")
-    errors.write.mode("overwrite").parquet(f"{out}/unread_workbooks")
-    sheet_rows = spark.read.parquet(f"{out}/sheet_rows")
-    return _write_comparison(registry.withColumn("source", plain("source")), sheet_rows, out)[0]
+    cells = F.transform("cells", lambda cell: F.when(cell != "", cell))
+    decode_workbooks(spark, folder).select(
+        plain("path").alias("source"), "row_idx", cells.alias("cells"), "error"
+    ).write.mode("overwrite").parquet(f"{out}/workbook_rows")
+    rows = spark.read.parquet(f"{out}/workbook_rows")
+    registry = registry.withColumn("source", plain("source"))
+    rows.where("error is not null").select("source", "error").write.mode("overwrite").parquet(f"{out}/unread_workbooks")
+    registry.select("source").join(rows, "source", "left_anti").write.mode("overwrite").parquet(
+        f"{out}/missing_workbooks"
+    )
+    return _write_comparison(registry, rows.where("row_idx is not null").drop("error"), out)[0]
 
 
 def item_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -162,5 +162,16 @@ def test_hidden_and_odd_workbook_names(spark, tmp_path):
         assert WB.write_workbooks(sheets, folder).where("error is null").count() == 4
         rows, errors = WB.read_workbooks(spark, folder)
         assert sorted(r.cells[0] for r in rows.collect()) == sorted(names) and errors.count() == 0
-    (tmp_path / "_mine.xlsx").write_bytes(b"a made-up file with a hidden name")
-    assert WB.read_workbooks(spark, str(tmp_path))[1].count() == 1
+
+
+def test_workbooks_keep_their_paths_and_are_all_read(spark, tmp_path):
+    names = ["/x/_bozza 100%.xlsx", "/x/.nascosto.XLSX", "/_old/perché (2).xls", "/x/ok.xlsx", "/x/long.xlsx", "/../up.xlsx"]
+    rows = [(name, 0, [name]) for name in names] + [("/x/long.xlsx", WB.MAX_SHEET_ROWS, ["too far down"])]
+    sheets = spark.createDataFrame(rows, "source string, row_idx long, cells array<string>")
+    written = WB.write_workbooks(sheets, f"{tmp_path}/in", keep_paths=True).collect()
+    assert {r.source: r.n_rows for r in written if r.error} == {"/x/long.xlsx": 2, "/../up.xlsx": 1}
+    (tmp_path / "in" / "_bad.xlsx").write_bytes(b"a made-up corrupt file with a hidden name")
+    (tmp_path / "in" / "_empty.xlsx").write_bytes(WB.encode_workbook([]))
+    rows, errors = WB.read_workbooks(spark, f"{tmp_path}/in")
+    assert {r.path.removeprefix(f"file:{tmp_path}/in"): r.cells for r in rows.collect()} == {n: [n] for n in names[:4]}
+    assert [r.path.rsplit("/")[-1] for r in errors.collect()] == ["_bad.xlsx"]

@@ -107,13 +107,14 @@ def test_lists_are_added_to_stored_winners(spark, added_lists, tmp_path):
 def test_a_folder_of_workbooks_is_compared(spark, added_lists, tmp_path):
     sheets = write_workbooks(spark.read.parquet(f"{added_lists}/sheet_rows.parquet"), f"{tmp_path}/in").collect()
     (tmp_path / "in" / "bad.xlsx").write_bytes(b"a made-up corrupt file")
-    lists = [(s.path, i, 0, "c", "p", "d") for i, s in enumerate(sheets)]
+    lists = [(path, i, 0, "c", "p", "d") for i, path in enumerate([*(s.path for s in sheets), "/gone.xlsx"])]
     registry = spark.createDataFrame(
         lists, "source string, source_ord long, header_idx int, item_col string, price_col string, description_col string"
     )
     found = comparison.compare_workbooks(registry, f"{tmp_path}/in", f"{tmp_path}/out")
     assert {r.item_key: r.price for r in found.collect()} == {"x": 4, "y": 1, "z": 1}
     assert spark.read.parquet(f"{tmp_path}/out/unread_workbooks").count() == 1
+    assert [r.source for r in spark.read.parquet(f"{tmp_path}/out/missing_workbooks").collect()] == ["/gone.xlsx"]
 
 
 def test_a_sheet_with_only_a_header_is_converted(spark, tmp_path):
