@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..operators import consolidation
 from ..operators import worksheet as W
+from ..operators.analysis import order_lines
 from ..operators.joins import broadcast_if_small
 from ..operators.ranking import with_position
 from ..session import new_output_dir
@@ -302,3 +304,33 @@ def refresh_saved_orders(spark: SparkSession, tables_dir: str, out_dir: str | No
     dialects = saved.select("path", "sep", "decimal_mark", "thousands_mark")
     D.write_sheets(_sheet_cells(records, dialects), f"{out}/sheets", F.lit(True))
     return records
+
+
+def consolidate_order(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, most_suppliers: int = 5
+) -> DataFrame:
+    """Split the order over at most five suppliers that fill many lines at a low cost.
+
+    Written under ``out_dir``, replacing earlier outputs: the edited worksheet (``edited_worksheet``), the
+    suppliers' prices for the order lines (``supplier_prices``), the split (``order_lines``), which is
+    returned, an order file per chosen supplier (``supplier_orders``) and the lines
+    that none of them offers (``not_offered``).
+    """
+    out = _out(spark, "consolidate_order", out_dir)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    edited = stored(Ord.edited_worksheet(spark, tables_dir), "edited_worksheet").where("item_key <> ''")
+    lines = order_lines(edited).select("item_key", "amount")
+    prices = stored(
+        consolidation.supplier_prices(lines, C.repeated_offers(spark, tables_dir)), "supplier_prices"
+    )
+    chosen = consolidation.choose_suppliers(prices, most_suppliers)
+    split = stored(consolidation.split_order(lines, prices, chosen), "order_lines")
+    stored(split.where("source_file is null").select("item_key", "amount"), "not_offered")
+    sent = split.where("source_file is not null").select("item_key", "source_file", "price")
+    rows = edited.drop("source_file", "price", "price_raw").join(sent, "item_key")
+    export_supplier_orders_to(rows.withColumn("price_raw", F.lit(None).cast("string")), f"{out}/supplier_orders")
+    return split
