@@ -18,7 +18,6 @@ from .batches import map_batches, texts_of
 PASSAGE = 64  # words
 HIDDEN, GATE = 16, 8
 SAMPLE = 4000  # labelled documents used for learning, at most half of them of one label
-PASSAGES = 64  # passages of a document used for learning; a score uses all
 
 # Letters, digits, white space and characters beyond ASCII are a class each, and so is every punctuation mark.
 _CLASS = np.array(
@@ -123,7 +122,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     """Learn from labelled documents: ``labels`` has ``doc_id, quality`` (0 or 1), ``documents`` ``doc_id, text``.
 
     At most ``sample`` documents, half of each label, are drawn by a hash of
-    their id.  Null ids and labels are skipped; of several labels of one id
+    their id; all their passages count.  Null ids and labels are skipped; of several labels of one id
     the lowest counts.  Without labelled documents every score is about a half.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -132,7 +131,6 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
 
     def build(batch):
         bags = [passage_features(text) for text in texts_of(batch)]
-        bags = [bag[np.linspace(0, len(bag) - 1, min(PASSAGES, len(bag))).astype(int)] for bag in bags]
         return {"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "bag": [b.tobytes() for b in bags]}
 
     bags = map_batches(drawn, build, "doc_id long, quality int, bag binary").dropDuplicates(["doc_id"])
