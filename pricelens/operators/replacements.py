@@ -27,6 +27,15 @@ def list_offers(offers: DataFrame) -> DataFrame:
     )
 
 
+def best_of_lists(offers: DataFrame) -> DataFrame:
+    """The cheapest offer of every item among rows of :func:`list_offers`, as ``best_offers`` gives it."""
+    found = offers.groupBy("item_key").agg(F.min("offer").alias("w"), F.min("first").alias("f"))
+    return found.select(
+        "item_key", "w.item", "w.description", "w.price", "w.source", "w.source_ord", "w.row_idx",
+        F.col("f.source_ord").alias("first_source_ord"), F.col("f.row_idx").alias("first_row_idx"),
+    )
+
+
 def newest_lists(offers: DataFrame) -> DataFrame:
     """``supplier, newest_source, newest_ord``: the last list with offers of every file name."""
     lists = offers.groupBy("source").agg(F.max("first.source_ord").alias("source_ord"))
@@ -117,16 +126,7 @@ def withdraw_lists(leading: DataFrame, offers: DataFrame, withdrawn: DataFrame)
     rows of :func:`list_offers`; those that no other list has disappear.
     """
     gone = broadcast_if_small(withdrawn.select("source"))
-
-    def remaining(rows: DataFrame) -> DataFrame:
-        return rows.join(gone, "source", "left_anti").groupBy("item_key").agg(
-            F.min("offer").alias("w"), F.min("first").alias("f")
-        )
-
-    settled = remaining(leading).where(F.col("w").isNotNull() & F.col("f").isNotNull())
+    remain = lambda rows: best_of_lists(rows.join(gone, "source", "left_anti"))
+    settled = remain(leading).where(F.col("source").isNotNull() & F.col("first_source_ord").isNotNull())
     exhausted = leading.select("item_key").distinct().join(settled, "item_key", "left_anti")
-    found = settled.unionByName(remaining(offers.join(exhausted, "item_key", "left_semi")))
-    return found.select(
-        "item_key", "w.item", "w.description", "w.price", "w.source", "w.source_ord", "w.row_idx",
-        F.col("f.source_ord").alias("first_source_ord"), F.col("f.row_idx").alias("first_row_idx"),
-    )
+    return settled.unionByName(remain(offers.join(exhausted, "item_key", "left_semi")))

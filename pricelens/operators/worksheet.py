@@ -106,6 +106,29 @@ def refresh_records(records: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
+def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Order lines whose price or supplier file differs between two edited worksheets, or that only one has.
+
+    ``status`` is 'changed', 'new' or 'gone'.  Both sides have one row per item.
+    """
+    side = lambda rows, name: rows.select(
+        "item_key", F.struct("price", "source_file", "quantity", T.is_ordered("quantity").alias("ordered")).alias(name)
+    )
+    cells = lambda name: F.struct(f"{name}.price", f"{name}.source_file")
+    return (
+        side(old, "old").join(side(new, "new"), "item_key", "full")
+        .where(F.coalesce("old.ordered", F.lit(False)) | F.coalesce("new.ordered", F.lit(False)))
+        .where(F.col("old").isNull() | F.col("new").isNull() | ~cells("old").eqNullSafe(cells("new")))
+        .select(
+            "item_key",
+            F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").otherwise("changed").alias("status"),
+            F.when(F.col("new").isNull(), F.col("old.quantity")).otherwise(F.col("new.quantity")).alias("quantity"),
+            F.col("old.price").alias("old_price"), F.col("old.source_file").alias("old_source_file"),
+            F.col("new.price").alias("new_price"), F.col("new.source_file").alias("new_source_file"),
+        )
+    )
+
+
 def ordered_lines(edited: DataFrame) -> DataFrame:
     """Rows that carry an order under the export's text test."""
     return edited.where(T.is_ordered("quantity"))

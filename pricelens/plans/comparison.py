@@ -138,7 +138,8 @@ def write_comparison(spark: SparkSession, tables_dir: str, out: str) -> tuple[Da
     return _write_comparison(*inputs(spark, tables_dir), out)
 
 
-def _write_comparison(registry: DataFrame, sheet_rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+def write_offer_rows(registry: DataFrame, sheet_rows: DataFrame, out: str) -> DataFrame:
+    """Write the layouts, the mapped offer rows and the rejects under ``out``; return the accepted offers."""
     spark = registry.sparkSession
     O.source_layouts(registry, sheet_rows).write.mode("overwrite").parquet(f"{out}/layouts")
     layouts = spark.read.parquet(f"{out}/layouts")
@@ -148,7 +149,12 @@ def _write_comparison(registry: DataFrame, sheet_rows: DataFrame, out: str) -> t
     O.source_rejects(layouts).unionByName(O.price_rejects(rows).distinct()).write.mode("overwrite").parquet(
         f"{out}/rejects"
     )
-    best = O.best_offers(rows.where(F.col("price").isNotNull()))
+    return rows.where(F.col("price").isNotNull())
+
+
+def _write_comparison(registry: DataFrame, sheet_rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    spark = registry.sparkSession
+    best = O.best_offers(write_offer_rows(registry, sheet_rows, out))
     W.sorted_worksheet(best).write.mode("overwrite").parquet(f"{out}/worksheet")
     return spark.read.parquet(f"{out}/worksheet"), spark.read.parquet(f"{out}/rejects")
 

@@ -287,6 +287,14 @@ def resumed_order_session(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
 
 
+def _refresh(spark: SparkSession, tables_dir: str, best: DataFrame, out: str) -> DataFrame:
+    """Write the saved records with the prices of ``best``, and the sheets that cannot be loaded."""
+    rows, rejects = D.load_saved_sheets(_saved(spark, tables_dir))
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    W.refresh_records(rows, best).write.mode("overwrite").parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
 def refresh_saved_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring saved order sheets up to date with the current price lists, keeping typed quantities.
 
@@ -296,16 +304,43 @@ def refresh_saved_orders(spark: SparkSession, tables_dir: str, out_dir: str | No
     can be loaded again.  A sheet without records has no file.
     """
     out = _out(spark, "refresh_saved_orders", out_dir)
-    saved = _saved(spark, tables_dir)
-    rows, rejects = D.load_saved_sheets(saved)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    W.refresh_records(rows, C.best_offers(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/records")
-    records = spark.read.parquet(f"{out}/records")
-    dialects = saved.select("path", "sep", "decimal_mark", "thousands_mark")
+    records = _refresh(spark, tables_dir, C.best_offers(spark, tables_dir), out)
+    dialects = _saved(spark, tables_dir).select("path", "sep", "decimal_mark", "thousands_mark")
     D.write_sheets(_sheet_cells(records, dialects), f"{out}/sheets", F.lit(True))
     return records
 
 
+def merge_saved_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Combine all saved order sheets into one purchase at today's best prices.
+
+    Written under ``out_dir``, replacing earlier outputs: the cheapest offers (``best_offers``), the saved
+    records at today's prices (``records``), sheets that cannot be loaded
+    (``rejects``), ordered records that are left out because their item is in no list or
+    their quantity is no amount above 0 (``left_out``), the purchase (``purchase``), which is returned,
+    and its orders: combined (``result_compared``) and per supplier file (``supplier_orders``).
+    """
+    out = _out(spark, "merge_saved_orders", out_dir)
+    C.best_offers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/best_offers")
+    best = spark.read.parquet(f"{out}/best_offers")
+    records = _refresh(spark, tables_dir, best, out).withColumn("amount", T.typed_amount("quantity"))
+    counts = F.col("matched") & F.coalesce(F.col("amount") > 0, F.lit(False))
+    records.where(T.is_ordered("quantity") & ~counts).write.mode("overwrite").parquet(f"{out}/left_out")
+    bought = records.where(counts).groupBy("item_key").agg(
+        F.count_distinct("path").alias("n_sheets"),
+        F.sum("amount").cast("decimal(38,6)").alias("amount"),
+        F.sum(F.col("price") * F.col("amount")).cast("decimal(38,12)").alias("total"),
+    )
+    worksheet = W.sorted_worksheet(best).drop("quantity", "sort_text")
+    worksheet.join(bought, "item_key").write.mode("overwrite").parquet(f"{out}/purchase")
+    purchase = spark.read.parquet(f"{out}/purchase")
+    # Amounts have six decimals; the order shows those that are needed.
+    quantity = F.regexp_replace(F.col("amount").cast("string"), r"\.?0+$", "")
+    lines = purchase.withColumns({"quantity": quantity, "price_raw": F.lit(None).cast("string")})
+    export_orders_to(lines, f"{out}/result_compared")
+    export_supplier_orders_to(lines, f"{out}/supplier_orders")
+    return purchase.select("item_key", "item", "description", "price", "source_file", "n_sheets", "amount", "total")
+
+
 def consolidate_order(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, most_suppliers: int = 5
 ) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import registry as G
 from ..operators import replacements as P
+from ..operators import worksheet as W
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from . import comparison
+from . import comparison, exports, orders
 from . import reference_sql as R
 
 _NEWEST_CTES = f""",
@@ -73,3 +75,37 @@ def withdraw_replaced_lists(spark: SparkSession, tables_dir: str, out_dir: str |
     registry = read_table(spark, tables_dir, "list_registry")
     withdrawn = stored(P.replaced_lists(registry, P.newest_lists(offers)), "withdrawn")
     return stored(P.withdraw_lists(leading, offers, withdrawn), "best_offers")
+
+
+def update_open_order(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Update an order in progress with newly requested lists, and report the order lines that change.
+
+    The requested lists are registered, lists that a later one of their supplier replaces are
+    withdrawn, and the typed edits are applied to the new comparison.  Written
+    under ``out_dir``, replacing earlier outputs: the new ``registry``, duplicate
+    (``duplicate_requests``) and incomplete requests (``incomplete_requests``), the ``withdrawn`` lists,
+    ``rejects``, the new ``edited_worksheet``, its orders (``result_compared``,
+    ``supplier_orders``) and the changes (``changed_lines``), which are returned.
+    """
+    out = (out_dir or new_output_dir(spark, "update_open_order")).rstrip("/")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    before, sheet_rows = comparison.inputs(spark, tables_dir)
+    uploads = read_table(spark, tables_dir, "list_uploads")
+    registry = stored(G.register(before, uploads), "registry")
+    stored(G.duplicate_uploads(before, uploads), "duplicate_requests")
+    stored(G.invalid_mappings(before, uploads).where("origin = 'upload'"), "incomplete_requests")
+
+    # One pass over the sheet rows serves the old and the new comparison.
+    offers = stored(P.list_offers(comparison.write_offer_rows(registry, sheet_rows, out)), "list_offers")
+    withdrawn = stored(P.replaced_lists(registry, P.newest_lists(offers)), "withdrawn")
+    edits = orders.edits(spark, tables_dir)
+    edited = lambda rows: W.apply_edits(W.sorted_worksheet(P.best_of_lists(rows)), edits)
+    old = edited(offers.join(before.select("source"), "source", "left_semi"))
+    new = stored(edited(offers.join(withdrawn.select("source"), "source", "left_anti")), "edited_worksheet")
+    exports.export_orders_to(new, f"{out}/result_compared")
+    exports.export_supplier_orders_to(new, f"{out}/supplier_orders")
+    return stored(W.changed_lines(old, new), "changed_lines")

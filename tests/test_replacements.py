@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from pricelens.functions.text import is_ordered, typed_amount
 from pricelens.operators import replacements as P
-from pricelens.operators.offers import best_offers
-from pricelens.operators.worksheet import refresh_records
-from pricelens.plans import comparison, exports, replacements
-from pricelens.sources.delimited import load_saved_sheets, read_sheets
+from pricelens.operators.offers import best_offers, normalized_offers
+from pricelens.operators.worksheet import apply_edits, refresh_records, sorted_worksheet
+from pricelens.plans import comparison, exports, orders, registration, replacements
+from pricelens.sources.delimited import SHIPPED, load_saved_sheets, read_ordered_csv, read_sheets
 from pricelens.sources.tables import read_table
 
 from .conftest import assert_same_rows
@@ -85,3 +86,55 @@ def test_refreshed_orders_take_current_prices_and_load_again(spark, tables, tmp_
     assert rejects.isEmpty()
     prices = {(r.path, r.row_no): (r.price, r.source_file) for r in again.collect()}
     assert all(prices[r.path, r.row_no] == (r.price, r.source_file) for r in found if r.matched)
+
+
+def test_merged_orders_equal_a_sum_over_the_records(spark, tables, tmp_path):
+    for _ in range(2):  # a rerun replaces all outputs
+        found = exports.merge_saved_orders(spark, tables, str(tmp_path)).collect()
+    worksheet = {r.item_key: r for r in comparison.sorted_worksheet(spark, tables).collect()}
+    records = exports.refresh_saved_orders(spark, tables, f"{tmp_path}/again").withColumn("amount", typed_amount("quantity"))
+    expected, n_left_out = {}, 0
+    for r in records.withColumn("ordered", is_ordered("quantity")).collect():
+        if r.matched and r.amount is not None and r.amount > 0:
+            paths, amount = expected.get(r.item_key, (set(), 0))
+            expected[r.item_key] = paths | {r.path}, amount + r.amount
+        else:
+            n_left_out += r.ordered
+    assert len(found) == len(expected) > 0
+    for r in found:
+        paths, amount = expected[r.item_key]
+        row = worksheet[r.item_key]
+        assert (r.n_sheets, r.amount, r.total) == (len(paths), amount, amount * row.price)
+        assert (r.item, r.description, r.price, r.source_file) == (row.item, row.description, row.price, row.source_file)
+    assert spark.read.parquet(f"{tmp_path}/left_out").count() == n_left_out
+    lines = read_ordered_csv(spark, f"{tmp_path}/result_compared", SHIPPED).withColumn("amount", typed_amount("quantity"))
+    assert sorted(r.amount for r in lines.collect()) == sorted(r.amount for r in found)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_updated_orders_equal_two_separate_comparisons(spark, data_root, tmp_path, folder):
+    tables = f"{data_root}/{folder}"
+    found = replacements.update_open_order(spark, tables, f"{tmp_path}/out").collect()
+    # The new comparison, over tables whose registry has the current lists only.
+    registry = registration.register_price_lists(spark, tables).drop("status")
+    rows = read_table(spark, tables, "sheet_rows")
+    offered = {r.source for r in normalized_offers(registry, rows).select("source").distinct().collect()}
+    newest = {}
+    for r in registry.collect():
+        if r.source in offered:
+            newest[r.source.rsplit("/")[-1]] = max(r.source_ord, newest.get(r.source.rsplit("/")[-1], r.source_ord))
+    kept = [r for r in registry.collect() if r.source_ord >= newest.get(r.source.rsplit("/")[-1], r.source_ord)]
+    registry = spark.createDataFrame(kept, registry.schema)
+    edits = orders.edits(spark, tables)
+    new = apply_edits(sorted_worksheet(best_offers(normalized_offers(registry, rows))), edits)
+    cells = {}
+    for side, edited in (("old", orders.edited_worksheet(spark, tables)), ("new", new)):
+        for r in edited.withColumn("ordered", is_ordered("quantity")).collect():
+            cells.setdefault(r.item_key, {})[side] = (r.price, r.source_file), r.quantity, r.ordered
+    expected = set()
+    for key, sides in cells.items():
+        if any(ordered for _, _, ordered in sides.values()) and (len(sides) == 1 or sides["old"][0] != sides["new"][0]):
+            status = "changed" if len(sides) == 2 else "new" if "new" in sides else "gone"
+            (old, new), quantity = (sides.get(s, ((None, None),))[0] for s in ("old", "new")), [*sides.values()][-1][1]
+            expected.add((key, status, quantity, *old, *new))
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
