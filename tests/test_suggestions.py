@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricelens.operators import matching
 from pricelens.operators import offers as O
 from pricelens.operators.matching import match_uncoded_offers
 from pricelens.operators.suggestions import suggest_mappings
@@ -54,3 +57,29 @@ def test_a_list_ends_at_its_last_filled_row(spark):
     rows = [("a.xlsx", 0, ["code", "price", "name"]), ("a.xlsx", 1, ["1", "2.5", "bolt"]), ("a.xlsx", 2, ["", None, ""])]
     found = O.normalized_offers(registry, spark.createDataFrame(rows, "source string, row_idx long, cells array<string>"))
     assert [r.item for r in found.collect()] == ["1"]
+
+
+def test_short_descriptions_of_frequent_words_meet_few_others(spark):
+    # Made-up goods: every word is in a quarter of the descriptions, and no two are similar.
+    words = [[f"{kind}{i}" for i in range(4)] for kind in ("brand", "good", "size", "line", "pack")]
+    rows = [(" ".join(some), list(some)) for some in product(*words)]
+    sets = spark.createDataFrame(rows, "set_id string, words array<string>")
+    counts = sets.selectExpr("explode(words) AS word").groupBy("word").agg(F.count("*").alias("n_sets"))
+    ranked = matching._ranked(sets, counts)
+    # Each meets only itself.
+    assert matching._short_pairs(ranked, ranked, 80).count() == len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_similar_sets_of_any_length_are_found(spark, percent):
+    # Made-up sets around the length from which one word at a time is compared.
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(24)]
+    sets = [frozenset(draw.sample(base[: n + 2], n)) for n in range(1, 23) for _ in range(4)]
+    sets = {" ".join(sorted(s)): s for s in sets}
+    rows = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "set_id string, words array<string>")
+    expected = {
+        (a, b) for a, x in sets.items() for b, y in sets.items() if 100 * len(x & y) >= percent * len(x | y)
+    }
+    found = matching.similar_sets(rows, rows, percent).collect()
+    assert {(r.left_id, r.right_id) for r in found} == expected and len(found) == len(expected)
