@@ -24,6 +24,7 @@ from ..operators import offers as O
 from ..operators import pdf as P
 from ..operators import registry as G
 from ..operators import worksheet as W
+from ..operators.joins import broadcast_if_small
 from .state import VersionedState, run_available
 
 REGISTRY_SCHEMA = (
@@ -90,16 +91,15 @@ def stream_best_offers(spark: SparkSession, registry: DataFrame, sheet_rows: Dat
          "last_row": LAST_ROW_SCHEMA, "rejects": REJECTS_SCHEMA},
     )
     reg = registry.where(O.mapping_set(registry)).select(*G.REGISTRY_COLUMNS)
+    sources = broadcast_if_small(reg.select("source"))
+    header_places = broadcast_if_small(reg.select("source", F.col("header_idx").cast("bigint").alias("row_idx")))
 
     def step(batch: DataFrame, batch_id: int, previous: int | None) -> None:
-        rows = (
-            batch.join(reg.select("source"), "source", "left_semi")
-            .unionByName(state.read("pending", previous))
-            .dropDuplicates(["source", "row_idx"])
+        # Copies of a row stay in: they change no minimum, and the small tables drop them.
+        rows = batch.join(sources, "source", "left_semi").unionByName(state.read("pending", previous))
+        header_rows = rows.join(header_places, ["source", "row_idx"], "left_semi").select(
+            "source", F.col("cells").alias("header")
         )
-        header_rows = rows.join(
-            reg.select("source", F.col("header_idx").cast("bigint").alias("row_idx")), ["source", "row_idx"], "left_semi"
-        ).select("source", F.col("cells").alias("header"))
         headers = state.write("headers", batch_id, state.read("headers", previous).unionByName(header_rows).dropDuplicates(["source"]))
         filled = rows.where(O.has_value()).groupBy("source").agg(F.max("row_idx").alias("last_row"))
         last_row = state.write(
@@ -114,8 +114,8 @@ def stream_best_offers(spark: SparkSession, registry: DataFrame, sheet_rows: Dat
                 *[F.array_position("header", F.col(f"{r}_col")).cast("int").alias(f"{r}_pos") for r in O.ROLES],
             )
         )
-        ready, waiting = _new_rows_ready(rows, layouts)
-        state.write("pending", batch_id, waiting)
+        ready, waiting = _new_rows_ready(rows, broadcast_if_small(layouts))
+        state.write("pending", batch_id, waiting.distinct())
         mapped = ready.where((F.col("item_pos") > 0) & (F.col("price_pos") > 0) & (F.col("description_pos") > 0)).select(
             "source", "source_ord", "row_idx",
             *[na_to_null(F.get("cells", F.col(f"{r}_pos") - 1)).alias(f"{r}_cell") for r in O.ROLES],

@@ -10,7 +10,7 @@ from pricelens.plans import documents as D
 from pricelens.plans import orders as O
 from pricelens.plans import registration as G
 from pricelens.plans import streams as S
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import read_stream, read_table
 from pricelens.streaming import jobs as J
 
 from .conftest import assert_same_rows
@@ -108,3 +108,13 @@ def test_pdf_progress_over_batches_with_repeats(spark, tables, tmp_path):
     _split(pages.unionByName(pages), str(incoming), 3, seed=3)
     report = J.stream_pdf_progress(spark, _stream_dir(spark, str(incoming), "pdf_pages"), str(tmp_path / "s"))
     assert_same_rows(report, tables, D.PDF_PAGE_REPORT_SQL)
+
+
+def test_many_small_files_arrive_in_one_micro_batch(spark, tables, tmp_path):
+    edits = read_table(spark, tables, "worksheet_edits")
+    edits.repartition(6).write.parquet(str(tmp_path / "worksheet_edits.parquet"))
+    state = J.VersionedState(spark, str(tmp_path / "state"), {})
+    stream = read_stream(spark, str(tmp_path), "worksheet_edits")
+    counts = []
+    last = J.run_available(stream, str(tmp_path / "checkpoint"), lambda batch, *_: counts.append(batch.count()), state)
+    assert last == 0 and counts == [edits.count()]
