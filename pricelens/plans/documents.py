@@ -12,7 +12,7 @@ from ..operators import worksheet as W
 from ..operators.ranking import with_position
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from ..sources.workbooks import read_workbooks, write_workbooks
+from ..sources.workbooks import decode_workbooks, write_workbooks
 
 _PAGES = "(SELECT DISTINCT * FROM pdf_pages)"
 _STATUS = f"""(SELECT source, page, CASE WHEN bool_or(error IS NULL) THEN 'ok' ELSE 'failed' END AS status
@@ -233,9 +233,12 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     index = spark.read.parquet(f"{out}/written").select(
         "source", F.regexp_replace("path", "^(file:)?/+", "file:/").alias("path")
     )
-    rows, errors = read_workbooks(spark, folder)
-    errors.write.mode("overwrite").parquet(f"{out}/read_errors")
-    return normalize_sheet_rows(rows.join(index, "path").select("source", "row_idx", "cells"))
+    # Every file is decoded once; the rows are needed several times.
+    decode_workbooks(spark, folder).write.mode("overwrite").parquet(f"{out}/workbook_rows")
+    decoded = spark.read.parquet(f"{out}/workbook_rows")
+    decoded.where("error is not null").select("path", "error").write.mode("overwrite").parquet(f"{out}/read_errors")
+    rows = decoded.where("row_idx is not null").join(index, "path")
+    return normalize_sheet_rows(rows.select("source", "row_idx", "cells"))
 
 
 def normalize_sheet_rows(rows: DataFrame) -> DataFrame:

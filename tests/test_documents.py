@@ -175,3 +175,17 @@ def test_workbooks_keep_their_paths_and_are_all_read(spark, tmp_path):
     rows, errors = WB.read_workbooks(spark, f"{tmp_path}/in")
     assert {r.path.removeprefix(f"file:{tmp_path}/in"): r.cells for r in rows.collect()} == {n: [n] for n in names[:4]}
     assert [r.path.rsplit("/")[-1] for r in errors.collect()] == ["_bad.xlsx"]
+
+
+def test_roundtrip_decodes_each_workbook_once(spark, tables, tmp_path):
+    rows = D.workbook_roundtrip(spark, tables, str(tmp_path))
+    assert rows.inputFiles() and not [file for file in rows.inputFiles() if file.endswith(".xlsx")]
+
+
+def test_cells_are_read_from_any_layout_of_the_xml():
+    # A made-up sheet with a prefix, line breaks between elements, formatted runs and a formula.
+    sheet = b"""<x:worksheet xmlns:x="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><x:sheetData>
+      <x:row r="2"> <x:c r="B2" t="inlineStr"> <x:is> <x:r><x:t>a</x:t></x:r> <x:r><x:t> b</x:t></x:r> </x:is> </x:c>
+      <x:c r="D2"> <x:f>1+1</x:f> <x:v>2.50</x:v> </x:c> <x:c r="E2"/> </x:row> <x:row> <x:c t="b"><x:v>1</x:v></x:c> </x:row>
+    </x:sheetData></x:worksheet>"""
+    assert WB._sheet_rows(sheet, []) == [(1, [None, "a b", None, "2.5", None]), (1, ["TRUE"])]
