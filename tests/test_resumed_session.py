@@ -36,3 +36,8 @@ def test_saved_sheets_load_again_in_their_own_dialect(spark, tables, tmp_path):
     assert rejects.isEmpty() and again.count() == records.count()
     clean = records.where("lower(trim(quantity)) <> 'nan'")
     assert clean.select(*columns).exceptAll(again.select(*columns)).where("trim(quantity) <> ''").isEmpty()
+
+
+def test_sheets_are_written_by_several_tasks(spark, tables, tmp_path):
+    exports.resumed_order_session(spark, tables, str(tmp_path))
+    assert len({file.name.split("-")[1] for file in (tmp_path / "sheets").rglob("part-*")}) > 1
