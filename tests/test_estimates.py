@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
+from pricelens.operators.quality import repeated_rows
 from pricelens.plans import comparison as C
 from pricelens.plans import estimates as E
 
@@ -60,3 +63,11 @@ def test_replay_final_state_and_counts(spark, tables):
     assert rows[-1].n_keys == final_keys
     added = duckdb_rows(tables, f"SELECT count(*) FROM ({G.REGISTER_PRICE_LISTS_SQL}) WHERE status = 'added'")[1][0][0]
     assert sum(r.n_added for r in rows) == added
+
+
+def test_rows_that_only_hash_alike_are_no_copies(spark):
+    # Made-up rows; hashes pass over nulls, so all three have the same one.
+    rows = [("a", 1, None, "x"), ("a", 1, "x", None), ("a", 1, "x", None)]
+    table = spark.createDataFrame(rows, "source string, row_idx int, left string, right string")
+    found = repeated_rows(table, "made_up", F.coalesce("left", F.lit("none"))).collect()
+    assert list(map(tuple, found)) == [("made_up", "x", 2)]
