@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..session import materialize
 from .analysis import supplier_price_changes
 from .joins import broadcast_if_small
 
@@ -61,6 +62,8 @@ def outdated_winners(offers: DataFrame) -> DataFrame:
     winning supplier asks now, ``current_price`` the lowest among the newest
     lists of all suppliers; null where nobody lists the item any more.
     """
+    # Used four times below, so the sheet rows behind them are read once.
+    offers = materialize(offers)
     newest = broadcast_if_small(newest_lists(offers))
     coded = offers.where(F.col("item_key") != "").withColumn("supplier", T.source_name("source"))
     dated = coded.join(newest, "supplier").withColumn("is_newest", F.col("source") == F.col("newest_source"))

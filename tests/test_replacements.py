@@ -138,3 +138,8 @@ def test_updated_orders_equal_two_separate_comparisons(spark, data_root, tmp_pat
             (old, new), quantity = (sides.get(s, ((None, None),))[0] for s in ("old", "new")), [*sides.values()][-1][1]
             expected.add((key, status, quantity, *old, *new))
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
+def test_outdated_winners_reads_its_offers_once(spark, tables):
+    offers = P.list_offers(comparison.repeated_offers(spark, tables))
+    assert offers.inputFiles() and not P.outdated_winners(offers).inputFiles()
