@@ -252,15 +252,18 @@ def _links(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, percen
     """
     reaches = lambda both, sizes: (100 + percent) * both >= percent * sizes
     total = lambda values: F.aggregate(values, F.lit(0), lambda total, part: total + part)
-    spreads = _of_nodes(documents, signatures, pairs, _spread, "array<int>")
+    holders = _holders(signatures, pairs)
+    spreads = _of_nodes(documents, holders, _spread, "array<int>")
     parts = F.zip_with("a_value", "b_value", lambda x, y: F.least(x, y))
     possible = _with_values(pairs, spreads).where(reaches(total(parts), total(F.col("a_value")) + total(F.col("b_value"))))
     possible = stored(possible.select("a", "b"), "possible-links")
-    sets = _of_nodes(documents, signatures, possible, lambda shingles: shingles.view(np.int64), "array<long>")
+    discard(holders)
+    holders = _holders(signatures, possible)
+    sets = _of_nodes(documents, holders, lambda shingles: shingles.view(np.int64), "array<long>")
     common = F.size(F.array_intersect("a_value", "b_value"))
     links = _with_values(possible, sets).where(reaches(common, F.size("a_value") + F.size("b_value"))).select("a", "b")
     links = stored(links, "links")
-    discard(spreads, possible, sets)
+    discard(holders, possible)
     return links
 
 
@@ -293,21 +296,26 @@ def _join_groups(documents: DataFrame, signatures: DataFrame, postings: DataFram
         compared, before = compared.union(pairs), ahead
 
 
-def _of_nodes(documents: DataFrame, signatures: DataFrame, pairs: DataFrame, value: Callable, kind: str) -> DataFrame:
-    """``node, value`` of every node in ``pairs``: what ``value`` makes of its shingles, from one document that has them."""
+def _holders(signatures: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ids (``holder``) of documents that have the shingles of the nodes in ``pairs``, one for each node."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = signatures.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("holder"))
-    holders = stored(holders.select("holder").distinct(), "holders")
+    return stored(holders.select("holder").distinct(), "holders")
+
+
+def _of_nodes(documents: DataFrame, holders: DataFrame, value: Callable, kind: str) -> DataFrame:
+    """``node, value`` of the documents in ``holders``: what ``value`` makes of a node's shingles.
+
+    Not stored: the rows come out dealt by node, so both joins with pairs read
+    the one shuffle that drops repeated nodes.
+    """
     texts = documents.join(broadcast_if_small(holders), F.col("doc_id").eqNullSafe(F.col("holder")))
 
     def build(batch):
         sets = {set_id(s): s for s in map(shingle_set, texts_of(batch)) if len(s)}
         return {"node": list(sets), "value": [value(s) for s in sets.values()]}
 
-    found = map_batches(texts.select("text"), build, f"node long, value {kind}", PART).dropDuplicates(["node"])
-    found = stored(found, "node-values")
-    discard(holders)
-    return found
+    return map_batches(texts.select("text"), build, f"node long, value {kind}", PART).dropDuplicates(["node"])
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:

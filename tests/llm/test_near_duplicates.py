@@ -78,3 +78,14 @@ def test_components_of_a_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200}
     assert {r.node: r.root for r in found} == expected and len(found) == len(expected)
+
+
+def test_both_ends_of_the_pairs_read_one_shuffle_of_shingles(spark):
+    texts = [(i, f"made up text number {i} of a few words") for i in range(4)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    nodes = [near_duplicates.set_id(near_duplicates.shingle_set(text)) for _, text in texts]
+    pairs = spark.createDataFrame([(nodes[0], nodes[1]), (nodes[2], nodes[3])], "a long, b long")
+    values = near_duplicates._of_nodes(documents, documents.selectExpr("doc_id as holder"), len, "int")
+    found = near_duplicates._with_values(pairs, values)
+    assert len(found.collect()) == 2
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
