@@ -27,6 +27,7 @@ from .words import window_hashes, word_hashes
 WORDS = ["w1", "w2", "w3", "w4"]
 SCALE = 2_000_000  # a phrase whose parts never stand apart scores half of this
 MARKS = 1 << 27  # of the filter for frequent words, pairs and triples: 16 MB
+REGION = 1 << 16  # marks that are counted together
 PART = 4 << 20  # bytes of text that are split at a time
 HELD = 1 << 20  # words that a task counts together
 
@@ -80,6 +81,43 @@ def _frequent(hashes: np.ndarray, text: np.ndarray, size: int, marks: np.ndarray
     return inside & (marks[at >> 3] >> (at & 7) & 1 > 0)
 
 
+def _packed_counts(phrases: np.ndarray, least: int) -> dict:
+    """How often each phrase occurs, in four bytes each: a binary for every region of the filter.
+
+    A phrase is known by its mark and eight more bits of its hash, its count by
+    a share of ``least``, rounded up, so that the sum is never too low.
+    """
+    keys = (phrases & np.uint64(MARKS - 1)) << np.uint64(8) | (phrases >> np.uint64(MARKS.bit_length() - 1)) & np.uint64(255)
+    keys, counts = np.unique(keys, return_counts=True)
+    shares = -(-np.minimum(counts, least) // _unit(least))
+    packed = ((keys & np.uint64(0xFFFFFF)) << np.uint64(8) | shares.astype(np.uint64)).astype("<u4")
+    regions = (keys >> np.uint64(24)).astype(np.int64)
+    starts = np.flatnonzero(np.r_[True, regions[1:] != regions[:-1]][: len(regions)])
+    return {
+        "region": regions[starts],
+        "counts": [packed[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(packed)])],
+    }
+
+
+def _unit(least: int) -> int:
+    return max(1, -(-least // 255))
+
+
+def _marked(group: pa.Table, least: int) -> pa.Table:
+    """The marks of a region whose phrases occur at least ``least`` times."""
+    packed = np.sort(np.frombuffer(b"".join(group.column("counts").to_pylist()), "<u4"))
+    phrases = packed >> 8
+    starts = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]])
+    often = np.add.reduceat(packed & 255, starts, dtype=np.int64) * _unit(least) >= least
+    marks = np.zeros(REGION, np.uint8)
+    marks[phrases[starts[often]] >> 8] = 1
+    found = group.slice(0, int(often.any()))
+    return pa.table({
+        "region": found.column("region"),
+        "bits": pa.array([np.packbits(marks, bitorder="little").tobytes()] * len(found), pa.binary()),
+    })
+
+
 def _frequent_phrases(documents: DataFrame, size: int, least: int, marks: np.ndarray) -> np.ndarray:
     """Marks for the phrases of ``size`` words that occur at least ``least`` times, whatever the language."""
     shared = documents.sparkSession.sparkContext.broadcast(marks)
@@ -91,19 +129,13 @@ def _frequent_phrases(documents: DataFrame, size: int, least: int, marks: np.nda
             for text in texts.values():
                 phrases, possible = _possible(hashes, text, size, shared.value)
                 found.append(phrases[possible])
-            phrases, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield {"phrase": phrases.view(np.int64), "n": counts}
-
-    phrases = map_tasks(documents, count, "phrase long, n long", PART).groupBy("phrase").agg(F.sum("n").alias("n"))
-    mark = F.col("phrase").bitwiseAND(MARKS - 1)
-    blocks = (
-        phrases.where(F.col("n") >= least)
-        .groupBy(F.shiftright(mark, 15).alias("block"))
-        .agg(F.bitmap_construct_agg(mark.bitwiseAND(2**15 - 1)).alias("bits"))
-    )
-    found = np.zeros((MARKS >> 15, 2**12), np.uint8)
-    for block, bits in blocks.collect():  # the whole filter at most
-        found[block] = np.frombuffer(bits, np.uint8)
+            yield _packed_counts(np.concatenate(found), least)
+
+    counts = map_tasks(documents, count, "region long, counts binary", PART)
+    regions = counts.groupBy("region").applyInArrow(lambda group: _marked(group, least), "region long, bits binary")
+    found = np.zeros((MARKS // REGION, REGION // 8), np.uint8)
+    for region, bits in regions.collect():  # the whole filter at most
+        found[region] = np.frombuffer(bits, np.uint8)
     return found.reshape(-1)
 
 

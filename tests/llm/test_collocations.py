@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from pricelens.llm import collocations
@@ -67,3 +70,25 @@ def test_phrases_equal_those_of_plain_counting(spark, monkeypatch, held):
 
 def test_no_rows(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+@pytest.mark.parametrize("least", [1, 30, 255, 256, 1000])
+def test_counts_take_four_bytes_a_phrase_and_mark_every_frequent_one(least):
+    draw = np.random.default_rng(5)
+    phrases = draw.integers(0, 2**64, 3000, np.uint64)
+    times = np.r_[least, least - 1, least // 2 + 1, draw.integers(0, 4, 2997)]
+    tasks = [np.repeat(phrases, times // 2), np.repeat(phrases, times - times // 2)]
+    packed = [collocations._packed_counts(task, least) for task in tasks]
+    assert sum(map(len, (c for p in packed for c in p["counts"]))) <= 4 * sum(len(np.unique(task)) for task in tasks)
+
+    rows = pa.table({"region": np.concatenate([p["region"] for p in packed]), "counts": [c for p in packed for c in p["counts"]]})
+    marked = set()
+    for region in set(rows.column("region").to_pylist()):
+        found = collocations._marked(rows.filter(pa.compute.equal(rows.column("region"), region)), least)
+        for bits in found.column("bits").to_pylist():
+            marks = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
+            marked |= {region * collocations.REGION + int(mark) for mark in marks}
+    frequent = {int(p) % collocations.MARKS for p, n in zip(phrases, times) if n >= least}
+    assert frequent <= marked
+    if least <= 255:
+        assert frequent == marked
