@@ -5,6 +5,7 @@ from __future__ import annotations
 from pricelens.operators import pdf as P
 from pricelens.plans import documents as D
 from pricelens.sources import workbooks as WB
+from pricelens.sources.tables import read_table
 
 from .conftest import assert_same_rows
 
@@ -189,3 +190,19 @@ def test_cells_are_read_from_any_layout_of_the_xml():
       <x:c r="D2"> <x:f>1+1</x:f> <x:v>2.50</x:v> </x:c> <x:c r="E2"/> </x:row> <x:row> <x:c t="b"><x:v>1</x:v></x:c> </x:row>
     </x:sheetData></x:worksheet>"""
     assert WB._sheet_rows(sheet, []) == [(1, [None, "a b", None, "2.5", None]), (1, ["TRUE"])]
+
+
+def test_overlong_sheets_are_found_without_reading_the_cells(spark, tables, tmp_path, monkeypatch):
+    searched = []
+    monkeypatch.setattr(WB, "materialize", lambda df: searched.append(df) or df)
+    WB.write_workbooks(read_table(spark, tables, "sheet_rows").distinct(), str(tmp_path))
+    plan = searched[0]._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(row_idx,{WB.MAX_SHEET_ROWS})" in plan and "cells" not in plan
+
+
+def test_copies_are_written_once_and_overlong_sheets_counted_whole(spark, tmp_path):
+    # Made-up lists: one with copies of a row, one that is longer than a sheet.
+    rows = [("a", 0, ["x"]), ("a", 0, ["x"]), ("a", 2, None), ("b", 0, ["y"]), ("b", 5, []), ("b", WB.MAX_SHEET_ROWS, ["z"])]
+    sheets = spark.createDataFrame(rows, "source string, row_idx long, cells array<string>").distinct()
+    found = {r.source: (r.path is None, r.n_rows, r.error) for r in WB.write_workbooks(sheets, str(tmp_path)).collect()}
+    assert found == {"a": (False, 2, None), "b": (True, 3, "row 1048576 is beyond the last row of a sheet")}
