workbook_roundtrip: learn each sheet's last filled row while it is decoded

Symptom: after decoding, all rows were read twice and shuffled by list, only to drop blank rows at the end of each sheet.
Evidence: on 301,090 sheet rows the job read 901,752 rows and shuffled 65 MB; the plan joined the decoded rows with an aggregate of themselves.
Fix: the decoder has the whole sheet at hand and now returns its last filled row with every row, so a plain filter drops the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2977 -> 2833 s, shuffle 9.82 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.36 GB, longest task 45 -> 44 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 16998 -> 15806 s, shuffle 59.73 -> 31.04 GB, spill 15.77 -> 8.49 GB, read 31.96 -> 20.27 GB, longest task 58 -> 60 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2883 -> 2863 s, shuffle 9.82 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.36 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -233,21 +233,20 @@ def workbook_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     index = spark.read.parquet(f"{out}/written").select(
         "source", F.regexp_replace("path", "^(file:)?/+", "file:/").alias("path")
     )
-    # Every file is decoded once; the rows are needed several times.
+    # Every file is decoded once, for the rows and for the errors.
     decode_workbooks(spark, folder).write.mode("overwrite").parquet(f"{out}/workbook_rows")
     decoded = spark.read.parquet(f"{out}/workbook_rows")
     decoded.where("error is not null").select("path", "error").write.mode("overwrite").parquet(f"{out}/read_errors")
     rows = decoded.where("row_idx is not null").join(index, "path")
-    return normalize_sheet_rows(rows.select("source", "row_idx", "cells"))
+    return normalize_sheet_rows(rows.select("source", "row_idx", "cells", "last_row"))
 
 
 def normalize_sheet_rows(rows: DataFrame) -> DataFrame:
-    """Empty text as null, trailing nulls cut, rows after the last filled row dropped."""
+    """Empty text as null, trailing nulls cut, rows after the sheet's last filled row (``last_row``) dropped."""
     cleaned = F.transform(F.coalesce(F.col("cells"), F.array()), lambda c: F.when(c != "", c))
     filled = F.transform(F.reverse(F.col("_c")), lambda c: c.isNotNull())
     last = F.array_position(filled, True)
     trimmed = rows.withColumn("_c", cleaned).withColumn(
         "cells", F.when(last == 0, F.array().cast("array<string>")).otherwise(F.slice("_c", 1, F.size("_c") - last + 1))
     )
-    last_row = trimmed.groupBy("source").agg(F.max(F.when(F.size("cells") > 0, F.col("row_idx"))).alias("_last"))
-    return trimmed.join(last_row, "source").where(F.col("row_idx") <= F.col("_last")).select("source", "row_idx", "cells")
+    return trimmed.where(F.col("row_idx") <= F.col("last_row")).select("source", "row_idx", "cells")

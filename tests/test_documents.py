@@ -206,3 +206,19 @@ def test_copies_are_written_once_and_overlong_sheets_counted_whole(spark, tmp_pa
     sheets = spark.createDataFrame(rows, "source string, row_idx long, cells array<string>").distinct()
     found = {r.source: (r.path is None, r.n_rows, r.error) for r in WB.write_workbooks(sheets, str(tmp_path)).collect()}
     assert found == {"a": (False, 2, None), "b": (True, 3, "row 1048576 is beyond the last row of a sheet")}
+
+
+def test_roundtrip_of_odd_sheets_takes_one_scan_of_the_decoded_rows(spark, tmp_path):
+    # Made-up lists: copies, blank and missing cells, blank rows at the end, a list without any text.
+    rows = [
+        ("a", 0, ["", "x", "", None]), ("a", 0, ["", "x", "", None]), ("a", 1, None), ("a", 3, [" "]), ("a", 4, [""]),
+        ("a", 5, [None]), ("b", 0, [""]), ("b", 1, []), ("c", 7, ["only"]), ("c", 9, None),
+    ]
+    sheets = spark.createDataFrame(rows, "source string, row_idx long, cells array<string>")
+    sheets.write.parquet(f"{tmp_path}/sheet_rows.parquet")
+    found = D.workbook_roundtrip(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted((r.source, r.row_idx, r.cells) for r in found.collect()) == [
+        ("a", 0, [None, "x"]), ("a", 1, []), ("a", 3, [" "]), ("c", 7, ["only"]),
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [path#") == 1 and "Aggregate" not in plan
