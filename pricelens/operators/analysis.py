description_conflicts: count descriptions and suppliers in one pass

Symptom: the report read and parsed all offers twice, once to count the descriptions of each item and once to count its suppliers, and then joined the counts.
Evidence: on 301,090 sheet rows the job read 1,204,720 rows; the two passes over the offers took most of its 1,426 CPU seconds a GB.
Fix: both are distinct counts of one aggregation. An offer without a supplier still counts as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1852 -> 422 s, shuffle 0.46 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.28 GB, longest task 91 -> 20 s, peak JVM execution memory of a task 269 -> 403 MB; at 6 GB of input CPU 10890 -> 1798 s, shuffle 3.05 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 18.31 -> 13.73 GB, longest task 118 -> 24 s, peak JVM execution memory of a task 738 -> 539 MB; with hot keys, at 1 GB of input CPU 1828 -> 433 s, shuffle 0.46 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.28 GB, longest task 85 -> 19 s, peak JVM execution memory of a task 269 -> 403 MB.

@@ -104,16 +104,15 @@ def key_merge_report(offers_with_cells: DataFrame) -> DataFrame:
 
 def description_conflicts(offers: DataFrame) -> DataFrame:
     """Items (code set) whose suppliers describe them in two or more ways."""
-    forms = offers.where((F.col("item_key") != "") & F.col("description").isNotNull()).select(
-        "item_key", "source", F.lower(T.strip("description")).alias("form")
+    described = offers.where((F.col("item_key") != "") & F.col("description").isNotNull()).select(
+        "item_key", F.lower(T.strip("description")).alias("form"), F.struct("source").alias("source")
     )
-    n_forms = forms.groupBy("item_key", "form").agg(F.lit(1).alias("x")).groupBy("item_key").agg(
-        F.count(F.lit(1)).alias("n_forms")
-    )
-    n_sources = forms.groupBy("item_key", "source").agg(F.lit(1).alias("x")).groupBy("item_key").agg(
-        F.count(F.lit(1)).alias("n_sources")
+    # The structs make a missing source count as one.
+    return (
+        described.groupBy("item_key")
+        .agg(F.count_distinct("form").alias("n_forms"), F.count_distinct("source").alias("n_sources"))
+        .where(F.col("n_forms") >= 2)
     )
-    return n_forms.where(F.col("n_forms") >= 2).join(n_sources, "item_key")
 
 
 def duplicate_offers_within_list(offers: DataFrame) -> DataFrame:

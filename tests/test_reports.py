@@ -133,3 +133,19 @@ def test_skipped_tables_are_listed(spark):
     tables = spark.createDataFrame(rows, "source string, page int, table_idx int, row_idx long, cells array<string>")
     found = [tuple(r) for r in documents.tables_without_columns(tables).collect()]
     assert found == [("d.pdf", 1, 2, ["Prezzo", "Descrizione"])]
+
+
+def test_descriptions_and_sources_are_counted_in_one_pass(spark, tables):
+    offers = comparison.repeated_offers(spark, tables)
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    assert scans(A.description_conflicts(offers)) == scans(offers)
+
+
+def test_description_conflicts_of_odd_offers(spark):
+    rows = [
+        ("x", "/a", "Tea "), ("x", "/a", "tea"), ("x", None, "Green tea"), ("x", None, "Green tea"), ("x", "/c", None),
+        ("y", "/a", "Rice"), ("y", "/b", " RICE"), ("z", "/a", ""), ("z", "/a", "Salt"), ("", "/a", "p"), ("", "/b", "q"),
+        (None, "/a", "p"), (None, "/b", "q"),
+    ]
+    found = A.description_conflicts(spark.createDataFrame(rows, "item_key string, source string, description string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("x", 2, 2), ("z", 2, 1)]
