@@ -24,6 +24,17 @@ def per_source_key(offers: DataFrame) -> DataFrame:
     )
 
 
+def list_prices(offers: DataFrame) -> DataFrame:
+    """The lowest price of each list for every item, as offers without their row and texts (null).
+
+    Their winners have the same prices and sources as those of all offers.
+    """
+    return per_source_key(offers).select(
+        "source", "source_ord", F.lit(None).cast("bigint").alias("row_idx"), "item_key",
+        F.lit(None).cast("string").alias("item"), F.lit(None).cast("string").alias("description"), "price",
+    )
+
+
 def supplier_win_counts(offers: DataFrame, best: DataFrame) -> DataFrame:
     """Per list: offers made, distinct keys listed, keys won and the win share."""
     per_source = per_source_key(offers).groupBy("source", "source_ord").agg(

@@ -194,8 +194,9 @@ def zero_price_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: how far its prices sit above the best price."""
-    offers = C.repeated_offers(spark, tables_dir)
-    return A.supplier_price_index(offers, O.best_offers(offers))
+    offers = C.repeated_offers(spark, tables_dir).where(F.col("item_key") != "")
+    # Both sides start from the lowest price per list and item, which is worked out once.
+    return A.supplier_price_index(offers, O.best_offers(A.list_prices(offers)))
 
 
 def single_supplier_basket_cost(spark: SparkSession, tables_dir: str) -> DataFrame:

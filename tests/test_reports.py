@@ -149,3 +149,25 @@ def test_description_conflicts_of_odd_offers(spark):
     ]
     found = A.description_conflicts(spark.createDataFrame(rows, "item_key string, source string, description string"))
     assert sorted(tuple(r) for r in found.collect()) == [("x", 2, 2), ("z", 2, 1)]
+
+
+def test_prices_and_winners_come_from_one_scan_of_the_offers(spark, tables):
+    def scans(df):
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        return final.count("FileScan")
+
+    assert scans(analysis.supplier_price_index(spark, tables)) == scans(comparison.repeated_offers(spark, tables))
+
+
+def test_list_prices_have_the_same_winners(spark):
+    rows = [
+        ("/a", 0, 1, "x", "x", "a", Decimal(5)), ("/a", 0, 2, "x", "x", "b", Decimal(4)), ("/a", 0, 2, "x", "x", "b", Decimal(4)),
+        ("/b", 1, 1, "x", "x", "c", Decimal(4)), ("/b", 1, 2, "", "", None, Decimal(0)), ("/c", 2, 3, "y", "Y", None, None),
+        ("/c", 2, 4, None, None, None, Decimal(1)), ("/c", 2, 5, "z", "Z", "", Decimal(-1)),
+    ]
+    offers = spark.createDataFrame(rows, OFFERS)
+    winners = lambda df: sorted(map(tuple, O.best_offers(df).select("source", "price", "item_key").collect()), key=str)
+    assert winners(A.list_prices(offers)) == winners(offers)
+    index = A.supplier_price_index(offers, O.best_offers(A.list_prices(offers)))
+    assert sorted(map(tuple, index.collect())) == [("/a", 1, 1.0), ("/b", 1, 1.0)]
