description_conflicts: work out item codes once per row

Symptom: one stage that parses the offers took most of the time, with few rows to shuffle.
Evidence: the filter on the item key was moved into the join with the list layouts, where every rule for codes ran several times for each row; 691 CPU seconds a GB on 301,090 sheet rows.
Fix: the distinct counts leave uncoded offers out instead of a filter before them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1852 -> 422 s, shuffle 0.46 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.28 GB, longest task 91 -> 20 s, peak JVM execution memory of a task 269 -> 403 MB; at 6 GB of input CPU 10890 -> 1798 s, shuffle 3.05 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 18.31 -> 13.73 GB, longest task 118 -> 24 s, peak JVM execution memory of a task 738 -> 539 MB; with hot keys, at 1 GB of input CPU 1828 -> 433 s, shuffle 0.46 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.28 GB, longest task 85 -> 19 s, peak JVM execution memory of a task 269 -> 403 MB.

@@ -115,13 +115,18 @@ def key_merge_report(offers_with_cells: DataFrame) -> DataFrame:
 
 def description_conflicts(offers: DataFrame) -> DataFrame:
     """Items (code set) whose suppliers describe them in two or more ways."""
-    described = offers.where((F.col("item_key") != "") & F.col("description").isNotNull()).select(
+    described = offers.where(F.col("description").isNotNull()).select(
         "item_key", F.lower(T.strip("description")).alias("form"), F.struct("source").alias("source")
     )
-    # The structs make a missing source count as one.
+    # A filter on the key would evaluate the rules for codes a second time, so the
+    # counts leave uncoded offers out.  The structs make a missing source count as one.
+    coded = F.col("item_key") != ""
     return (
         described.groupBy("item_key")
-        .agg(F.count_distinct("form").alias("n_forms"), F.count_distinct("source").alias("n_sources"))
+        .agg(
+            F.count_distinct(F.when(coded, F.col("form"))).alias("n_forms"),
+            F.count_distinct(F.when(coded, F.col("source"))).alias("n_sources"),
+        )
         .where(F.col("n_forms") >= 2)
     )
 

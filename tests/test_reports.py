@@ -171,3 +171,10 @@ def test_list_prices_have_the_same_winners(spark):
     assert winners(A.list_prices(offers)) == winners(offers)
     index = A.supplier_price_index(offers, O.best_offers(A.list_prices(offers)))
     assert sorted(map(tuple, index.collect())) == [("/a", 1, 1.0), ("/b", 1, 1.0)]
+
+
+@pytest.mark.parametrize("report", [analysis.description_conflicts])
+def test_codes_are_worked_out_once_per_row(spark, tables, report):
+    plan = report(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert joins and not any("item_pos" in line for line in joins)
