supplier_price_index: work out item codes once per row

Symptom: one stage that parses the offers took most of the time, with few rows to shuffle.
Evidence: filters on the item key, also the one for null keys that an equality join brings, were moved into the join with the list layouts, where every rule for codes ran several times for each row; 795 CPU seconds a GB on 301,090 sheet rows.
Fix: uncoded offers are left out where they would meet the winning prices, and that join compares keys null-safely.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1880 -> 564 s, shuffle 1.22 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.28 GB, longest task 90 -> 21 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 10455 -> 2326 s, shuffle 7.98 -> 8.33 GB, spill 0.00 -> 0.00 GB, read 18.31 -> 13.73 GB, longest task 122 -> 22 s, peak JVM execution memory of a task 740 -> 772 MB; with hot keys, at 1 GB of input CPU 1788 -> 621 s, shuffle 1.22 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.28 GB, longest task 88 -> 23 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -184,10 +184,13 @@ def zero_price_winners(best: DataFrame, mapped: DataFrame) -> DataFrame:
 def supplier_price_index(offers: DataFrame, best: DataFrame) -> DataFrame:
     """Per source: the mean ratio of its price to the winning price over the
     items (code set) it lists whose winning price is above zero."""
-    psk = per_source_key(offers.where(F.col("item_key") != ""))
-    win = best.where(F.col("price") > 0).select("item_key", F.col("price").alias("win_price"))
+    psk = per_source_key(offers)
+    # Uncoded offers find no winning price.  A filter on the key, or one for null keys
+    # as a plain equality brings, would evaluate the rules for codes a second time.
+    coded_price = F.when(F.col("item_key") != "", F.col("price"))
+    win = best.where(coded_price > 0).select(F.col("item_key").alias("win_key"), F.col("price").alias("win_price"))
     return (
-        psk.join(win, "item_key")
+        psk.join(win, F.col("item_key").eqNullSafe(F.col("win_key")))
         .groupBy("source")
         .agg(
             F.count(F.lit(1)).alias("n_keys"),

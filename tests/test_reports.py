@@ -173,7 +173,7 @@ def test_list_prices_have_the_same_winners(spark):
     assert sorted(map(tuple, index.collect())) == [("/a", 1, 1.0), ("/b", 1, 1.0)]
 
 
-@pytest.mark.parametrize("report", [analysis.description_conflicts])
+@pytest.mark.parametrize("report", [analysis.description_conflicts, analysis.supplier_price_index])
 def test_codes_are_worked_out_once_per_row(spark, tables, report):
     plan = report(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
